@@ -49,7 +49,7 @@ def build_filters(
         "pos", F.explode(key_bits([F.col(c) for c in key], F.col("bits"), k))
     )
     words = with_bits.groupBy(*chunk_cols, (F.col("pos") / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))).alias("w")
+        F.bit_or(_bit((F.col("pos") % 64).cast("int"))).alias("w")
     )
     filters = words.groupBy(*chunk_cols).agg(
         F.map_from_entries(F.collect_list(F.struct("word", "w"))).alias("bloom")
@@ -57,6 +57,11 @@ def build_filters(
     return sized.join(filters, list(chunk_cols))
 
 
+def _bit(i: Column) -> Column:
+    """The 64-bit word with only bit ``i`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), i)
+
+
 def _hash_count(fp_rate: float) -> int:
     return max(1, round(-math.log(fp_rate) / math.log(2)))
 
@@ -67,7 +72,7 @@ def might_contain(bits: Column, bloom: Column) -> Column:
         bits,
         lambda p: (
             F.coalesce(F.element_at(bloom, (p / 64).cast("int")), F.lit(0).cast("long"))
-            .bitwiseAND(F.shiftleft(F.lit(1).cast("long"), (p % 64).cast("int")))
+            .bitwiseAND(_bit((p % 64).cast("int")))
             != 0
         ),
     )

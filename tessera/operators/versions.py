@@ -143,7 +143,10 @@ def version_sizes_and_consistency(
     )
     # First operation of each version only (a deletion sorts before an addition).
     firsts = F.filter(
-        "ops", lambda x, i: (i == 0) | (x["rank"] != F.element_at("ops", i)["rank"])
+        "ops",
+        lambda x, i: F.when(i == 0, F.lit(True)).otherwise(
+            x["rank"] != F.try_element_at("ops", F.greatest(i, F.lit(1)))["rank"]
+        ),
     )
     g = g.select("_canon", "ops", firsts.alias("firsts"))
     k = F.size("firsts")
@@ -152,12 +155,12 @@ def version_sizes_and_consistency(
     intervals = F.transform(
         F.sequence(F.lit(0), k),
         lambda j: F.struct(
-            F.when(j == 0, F.lit(1)).otherwise(F.element_at("firsts", j)["rank"]).alias("lo"),
+            F.when(j == 0, F.lit(1)).otherwise(F.try_element_at("firsts", F.greatest(j, F.lit(1)))["rank"]).alias("lo"),
             F.when(j == k, F.lit(latest_rank))
-            .otherwise(F.element_at("firsts", j + 1)["rank"] - 1)
+            .otherwise(F.try_element_at("firsts", j + 1)["rank"] - 1)
             .alias("hi"),
             F.when(j == k, F.col("_canon"))
-            .otherwise(F.element_at("firsts", j + 1)["member"])
+            .otherwise(F.try_element_at("firsts", j + 1)["member"])
             .alias("member"),
         ),
     )
@@ -177,7 +180,7 @@ def version_sizes_and_consistency(
     # Consistency: an op of version r checks membership in version r itself,
     # decided by the first operation after r (or the canon).
     ops = g.select("_canon", "firsts", F.explode("ops").alias("op"))
-    nxt = F.element_at(F.filter("firsts", lambda x: x["rank"] > F.col("op.rank")), 1)
+    nxt = F.try_element_at(F.filter("firsts", lambda x: x["rank"] > F.col("op.rank")), F.lit(1))
     in_r = F.coalesce(nxt["member"] == 1, F.col("_canon") == 1)
     bad = F.when(F.col("op.member") == 0, ~in_r).otherwise(in_r)
     broken = ops.groupBy(F.col("op.rank").alias("rank")).agg(

@@ -118,7 +118,9 @@ def file_summaries(stored: DataFrame, group_cols: Sequence[str] = ("source",)) -
     """Per stored file: row count and first/last label in stored row order."""
     lab = label()
     idx = F.col("_metadata.row_index")
-    return stored.groupBy(*group_cols, "chunk", F.col("_metadata.file_name").alias("filename")).agg(
+    # The file's path below the version folder: <group=..>/chunk=<id>/<file>.
+    rel = F.substring_index(F.col("_metadata.file_path"), "/", -(len(group_cols) + 2))
+    return stored.groupBy(*group_cols, "chunk", rel.alias("filename")).agg(
         F.count(F.lit(1)).alias("file_rows"),
         F.min_by(lab, idx).alias("file_first_label"),
         F.max_by(lab, idx).alias("file_last_label"),

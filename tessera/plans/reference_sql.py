@@ -1,0 +1,149 @@
+"""DuckDB SQL that states what several jobs return, used to test them.
+
+Tables are expected as views under their own names (``ozone_daily``,
+``aqs_canon``, ...). The statements are written independently of the
+DataFrame code: they spell each result out the plain way (window functions
+over whole cells, set operators) on a single machine.
+"""
+
+from __future__ import annotations
+
+from tessera.spec import AQS_COLUMNS, AQS_SOURCE_TABLES
+
+
+def _text(col: str, kind: str) -> str:
+    if kind == "double":
+        return (
+            f"CASE WHEN {col} IS NULL THEN NULL WHEN isnan({col}) THEN 'NaN' "
+            f"ELSE CAST(CAST({col} AS DECIMAL(38,6)) AS VARCHAR) END"
+        )
+    if kind == "date":
+        return f"strftime({col}, '%Y-%m-%d')"
+    if kind == "bool":
+        return f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} THEN 'true' ELSE 'false' END"
+    return f"CAST({col} AS VARCHAR)"
+
+
+def hash_sql(cols: list[tuple[str, str]]) -> str:
+    parts = []
+    for c, kind in cols:
+        t = _text(c, kind)
+        parts.append(f"CASE WHEN {c} IS NULL THEN '~' ELSE CAST(length({t}) AS VARCHAR) || ':' || {t} END")
+    return "sha1(" + " || ".join(parts) + ")"
+
+
+_AQS_KINDS = {
+    "source": "str", "date": "date", "latitude": "double", "longitude": "double", "aqi": "int",
+    "mean_value": "double", "max_value": "double", "max_hour": "int", "observation_count": "int",
+    "observation_percent": "double", "date_last_changed": "date",
+}
+AQS_OUT = ["source", *AQS_COLUMNS.values()]
+AQS_HASH = hash_sql([(c, _AQS_KINDS.get(c, "str")) for c in AQS_OUT])
+
+LOADED_AIR_QUALITY_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, "
+    + ", ".join(f"{src} AS {dst}" for src, dst in AQS_COLUMNS.items())
+    + f" FROM {table}"
+    for name, table in AQS_SOURCE_TABLES
+)
+
+VALID = "latitude IS NOT NULL AND longitude IS NOT NULL AND date IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)"
+CELL = (
+    "round_even(latitude, 1) + 0.0 AS lat_bucket, CAST(round_even(longitude, 0) AS INTEGER) AS lng_bucket, "
+    "strftime(date, '%Y-%m') AS month"
+)
+DATA_LIST = ", ".join(AQS_OUT)
+
+INGESTED_AIR_QUALITY = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS})
+SELECT *, {AQS_HASH} AS row_hash FROM l
+"""
+
+
+def chunks_sql(order: str, cap: int = 250_000) -> str:
+    return f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+h AS (SELECT *, {AQS_HASH} AS row_hash FROM l WHERE {VALID}),
+c AS (SELECT *, {CELL} FROM h),
+p AS (SELECT *, row_number() OVER (PARTITION BY source, lat_bucket, lng_bucket, month
+                                   ORDER BY {order}, row_hash) AS position FROM c),
+q AS (SELECT *, CAST((position - 1) // {cap} AS INTEGER) AS part FROM p)
+SELECT source, lat_bucket, lng_bucket, month, part, count(*) AS num_rows,
+       arg_min({{'latitude': latitude, 'longitude': longitude, 'date': date}}, position) AS first_label,
+       arg_max({{'latitude': latitude, 'longitude': longitude, 'date': date}}, position) AS last_label
+FROM q GROUP BY ALL
+"""
+
+
+SPACE_FIRST_CHUNKS = chunks_sql("latitude DESC, longitude DESC, date DESC")
+TIME_FIRST_CHUNKS = chunks_sql("date DESC, latitude DESC, longitude DESC")
+
+CHANGESET = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+v AS (SELECT {DATA_LIST} FROM l WHERE {VALID}),
+c AS (SELECT {DATA_LIST} FROM aqs_canon)
+(SELECT *, 1 AS action FROM (SELECT * FROM v EXCEPT SELECT * FROM c))
+UNION ALL
+(SELECT *, 0 AS action FROM (SELECT * FROM c EXCEPT SELECT * FROM v))
+"""
+
+CHANGED_CELLS = f"""
+WITH d AS ({CHANGESET})
+SELECT source, {CELL}, sum(CASE WHEN action = 1 THEN 1 ELSE 0 END) AS additions,
+       sum(CASE WHEN action = 0 THEN 1 ELSE 0 END) AS deletions
+FROM d GROUP BY ALL
+"""
+
+SOURCE_ROW_COUNTS = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS})
+SELECT source, count(*) AS num_rows, count(*) FILTER (WHERE {VALID}) AS valid_rows FROM l GROUP BY source
+"""
+
+NULL_KEY_QUARANTINE = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS})
+SELECT source, count(*) FILTER (WHERE NOT coalesce({VALID}, false)) AS quarantined, count(*) AS total
+FROM l GROUP BY source
+"""
+
+APPLIED_CHANGESET = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS})
+SELECT DISTINCT {DATA_LIST} FROM l WHERE {VALID}
+"""
+
+CANON_DUPLICATE_ROWS = f"""
+SELECT {DATA_LIST}, count(*) AS copies FROM aqs_canon GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CHANGES_BY_SOURCE_MONTH = f"""
+WITH d AS ({CHANGESET})
+SELECT source, strftime(date, '%Y-%m') AS month,
+       sum(CASE WHEN action = 1 THEN 1 ELSE 0 END) AS additions,
+       sum(CASE WHEN action = 0 THEN 1 ELSE 0 END) AS deletions
+FROM d GROUP BY ALL
+"""
+
+FILE_INVENTORY = """
+SELECT DISTINCT bucket, key, size FROM object_listing
+WHERE NOT ends_with(key, '/') AND string_split(key, '/')[-1] <> '_SUCCESS'
+"""
+
+GSOD_DUPLICATE_STATION_DAYS = """
+WITH r AS (SELECT *, count(*) OVER () AS _ FROM gsod_daily WHERE "DATE" IS NOT NULL)
+SELECT "STATION" AS station, "DATE" AS date, count(*) AS rows,
+       count(DISTINCT r) AS variants
+FROM (SELECT * EXCLUDE (_) FROM r) r GROUP BY ALL HAVING count(*) >= 2
+"""
+
+AQS_SQL = {
+    "ingest_aqs_sources": INGESTED_AIR_QUALITY,
+    "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
+    "chunk_aqs_time_first": TIME_FIRST_CHUNKS,
+    "diff_aqs_against_canon": CHANGESET,
+    "changed_cells_summary": CHANGED_CELLS,
+    "source_row_counts": SOURCE_ROW_COUNTS,
+    "null_key_quarantine": NULL_KEY_QUARANTINE,
+    "apply_diff": APPLIED_CHANGESET,
+    "canon_duplicate_rows": CANON_DUPLICATE_ROWS,
+    "changes_by_source_month": CHANGES_BY_SOURCE_MONTH,
+    "file_inventory": FILE_INVENTORY,
+}
