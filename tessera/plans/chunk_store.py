@@ -145,6 +145,12 @@ def build_chunk_store(
     layout = store.layout
     data_columns = [f.name for f in data_schema.fields]
     source_col = F.col("source") if "source" in group_cols else F.lit(store.dataset)
+    # The input is written once: range sampling, the range shuffle and the
+    # chunk summaries then read stored rows instead of recomputing the load
+    # and its fingerprints, and lineage stops here.
+    staged = f"{store.manifest_path}/_input"
+    df.write.mode("errorifexists").parquet(staged)
+    df = spark.read.parquet(staged)
     with laid_out(df, layout, group_cols) as rows:
         rows = rows.withColumn("chunk", chunk_id(store.dataset, layout, source_col))
         identity = write_chunks(rows, store, data_columns, group_cols=group_cols)
