@@ -134,6 +134,113 @@ SELECT "STATION" AS station, "DATE" AS date, count(*) AS rows,
 FROM (SELECT * EXCLUDE (_) FROM r) r GROUP BY ALL HAVING count(*) >= 2
 """
 
+_GSOD_RENAMED = (
+    'SELECT "STATION" AS station, "DATE" AS date, "LATITUDE" AS latitude, "LONGITUDE" AS longitude, '
+    '"ELEVATION" AS elevation, "NAME" AS name, "TEMP" AS temperature, "MAX" AS max_temperature, '
+    '"MIN" AS min_temperature, "DEWP" AS dew_point, "SLP" AS sea_level_pressure, '
+    '"STP" AS station_pressure, "VISIB" AS visibility, "WDSP" AS wind_speed, '
+    '"MXSPD" AS max_wind_speed_sustained, "GUST" AS max_wind_speed_gust, "PRCP" AS precipitation, '
+    '"SNDP" AS snow_depth, "FRSHTT" AS frshtt FROM gsod_daily'
+)
+_FLAGS = [
+    "has_fog", "has_rain_or_drizzle", "has_snow_or_ice_pellets",
+    "has_hail", "has_thunder", "has_tornado_or_funnel_cloud",
+]
+_GSOD_FLAGS = ", ".join(
+    f"CASE WHEN regexp_full_match(trim(frshtt), '[0-9]{{1,6}}') "
+    f"THEN substr(lpad(trim(frshtt), 6, '0'), {i + 1}, 1) <> '0' END AS {f}"
+    for i, f in enumerate(_FLAGS)
+)
+_GSOD_KINDS = {"station": "str", "date": "date", "name": "str", "frshtt": "str"}
+_GSOD_COLS = [
+    "station", "date", "latitude", "longitude", "elevation", "name", "temperature",
+    "max_temperature", "min_temperature", "dew_point", "sea_level_pressure", "station_pressure",
+    "visibility", "wind_speed", "max_wind_speed_sustained", "max_wind_speed_gust", "precipitation",
+    "snow_depth", "frshtt",
+]
+_GSOD_HASH = hash_sql(
+    [(c, _GSOD_KINDS.get(c, "double")) for c in _GSOD_COLS] + [(f, "bool") for f in _FLAGS]
+)
+
+INGESTED_WEATHER = f"""
+WITH g AS (SELECT *, {_GSOD_FLAGS} FROM ({_GSOD_RENAMED}))
+SELECT *, {_GSOD_HASH} AS row_hash FROM g
+"""
+
+WEATHER_SPACE_FIRST_CHUNKS = f"""
+WITH h AS ({INGESTED_WEATHER}),
+c AS (SELECT *, {CELL} FROM h WHERE {VALID}),
+p AS (SELECT *, row_number() OVER (PARTITION BY lat_bucket, lng_bucket, month
+                                   ORDER BY latitude DESC, longitude DESC, date DESC, row_hash) AS position FROM c),
+q AS (SELECT *, CAST((position - 1) // 250000 AS INTEGER) AS part FROM p)
+SELECT lat_bucket, lng_bucket, month, part, count(*) AS num_rows,
+       arg_min({{'latitude': latitude, 'longitude': longitude, 'date': date}}, position) AS first_label,
+       arg_max({{'latitude': latitude, 'longitude': longitude, 'date': date}}, position) AS last_label
+FROM q GROUP BY ALL
+"""
+
+DECODED_FLAG_COUNTS = f"""
+WITH g AS (SELECT *, {_GSOD_FLAGS} FROM ({_GSOD_RENAMED}))
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS rows,
+       count(*) FILTER (WHERE frshtt IS NOT NULL AND NOT regexp_full_match(trim(frshtt), '[0-9]{{1,6}}')) AS malformed,
+       """ + ", ".join(
+    f"count(*) FILTER (WHERE {f}) AS {f[4:]}" for f in _FLAGS
+) + """
+FROM g GROUP BY ALL
+"""
+
+SPACE_FIRST_CHUNK_TAGS = f"""
+WITH k AS ({SPACE_FIRST_CHUNKS})
+SELECT source, lat_bucket, lng_bucket, month, part,
+       md5('epa_aqs.' || source || '.approxlat_approxlng_yyyy_mm' || 'latitude:' ||
+           CAST(CAST(lat_bucket AS DECIMAL(6,1)) AS VARCHAR) || '|longitude:' || CAST(lng_bucket AS VARCHAR) ||
+           '|date:' || month || CASE WHEN part > 0 THEN '|part:' || CAST(part AS VARCHAR) ELSE '' END)
+       || '.' || strftime(date_trunc('second', (SELECT max(published_at) FROM version_log)) + INTERVAL 1 SECOND, '%Y%m%d-%H%M%S') AS tag
+FROM k
+"""
+
+SITE_CHANGE_HOTSPOTS = f"""
+WITH d AS ({CHANGESET}),
+s AS (SELECT source, site_num, latitude, longitude, count(*) AS changes FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY changes DESC, site_num NULLS FIRST, latitude, longitude) AS rank FROM s)
+SELECT source, CAST(rank AS INTEGER) AS rank, site_num, latitude, longitude, changes FROM r WHERE rank <= 10
+"""
+
+REVISION_LAG = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+x AS (SELECT source, date, date_last_changed - date AS lag FROM l WHERE date IS NOT NULL AND date_last_changed IS NOT NULL)
+SELECT source, count(*) AS rows, CAST(min(lag) AS INTEGER) AS min_lag, CAST(max(lag) AS INTEGER) AS max_lag,
+       count(*) FILTER (WHERE lag > 365) AS late_rows,
+       count(DISTINCT strftime(date, '%Y-%m')) FILTER (WHERE lag > 365) AS months_touched
+FROM x GROUP BY source
+"""
+
+ABORTED_VERSION_LEFTOVERS = """
+WITH s AS (SELECT version, max(CASE WHEN status = 'committed' THEN 1 ELSE 0 END) AS committed, min(status) AS logged_status
+           FROM version_log GROUP BY version),
+d AS (SELECT version, count(*) AS rows FROM aqs_diffs GROUP BY version)
+SELECT d.version, d.rows, s.logged_status FROM d LEFT JOIN s USING (version) WHERE coalesce(s.committed, 0) = 0
+"""
+
+VERSION_HISTORY_SUMMARY = f"""
+WITH v AS (SELECT DISTINCT version, published_at, parent_version FROM version_log
+           WHERE dataset = 'epa_aqs' AND status = 'committed' AND parent_version IS NOT NULL),
+d AS (SELECT DISTINCT version, action, {DATA_LIST} FROM aqs_diffs)
+SELECT d.version, d.source, v.published_at, v.parent_version,
+       count(*) FILTER (WHERE action = 1) AS additions, count(*) FILTER (WHERE action = 0) AS deletions
+FROM d JOIN v USING (version) GROUP BY ALL
+"""
+
+STORAGE_BY_VERSION = """
+WITH f AS (SELECT DISTINCT bucket, key, size FROM object_listing
+           WHERE NOT ends_with(key, '/') AND string_split(key, '/')[-1] <> '_SUCCESS'
+             AND regexp_full_match(key, 'chunks/[^/]+/[^/]+/[^/]+/version=[^/]+/[^/]+'))
+SELECT string_split(key, '/')[2] AS dataset, string_split(key, '/')[3] AS source,
+       string_split(key, '/')[4] AS layout, substr(string_split(key, '/')[5], 9) AS version,
+       count(DISTINCT key) AS files, sum(size) AS bytes
+FROM f GROUP BY ALL
+"""
+
 AQS_SQL = {
     "ingest_aqs_sources": INGESTED_AIR_QUALITY,
     "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
@@ -146,4 +253,13 @@ AQS_SQL = {
     "canon_duplicate_rows": CANON_DUPLICATE_ROWS,
     "changes_by_source_month": CHANGES_BY_SOURCE_MONTH,
     "file_inventory": FILE_INVENTORY,
+    "ingest_gsod": INGESTED_WEATHER,
+    "chunk_gsod_space_first": WEATHER_SPACE_FIRST_CHUNKS,
+    "decode_flags_counts": DECODED_FLAG_COUNTS,
+    "chunk_tag": SPACE_FIRST_CHUNK_TAGS,
+    "site_change_hotspots": SITE_CHANGE_HOTSPOTS,
+    "revision_lag_by_source": REVISION_LAG,
+    "aborted_version_leftovers": ABORTED_VERSION_LEFTOVERS,
+    "version_history_summary": VERSION_HISTORY_SUMMARY,
+    "storage_by_version": STORAGE_BY_VERSION,
 }
