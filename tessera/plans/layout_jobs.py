@@ -190,7 +190,7 @@ def stored_positions(
     stored = read_chunks(spark, store, store_schema(schema), chunks)
     ids = manifest.select("source", "chunk", "lat_bucket", "lng_bucket", "month", "part")
     if chunks is not None:
-        ids = ids.join(F.broadcast(chunks.select("chunk").distinct()), "chunk", "left_semi")
+        ids = join_checked(ids, chunks.select("chunk").distinct(), ["chunk"], how="left_semi")
     rows = join_checked(
         stored.select("*", F.col("_metadata.row_index").alias("_idx")), ids, ["source", "chunk"]
     )
