@@ -241,6 +241,104 @@ SELECT string_split(key, '/')[2] AS dataset, string_split(key, '/')[3] AS source
 FROM f GROUP BY ALL
 """
 
+BAG_CHANGESET = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+v AS (SELECT {DATA_LIST} FROM l WHERE {VALID}),
+c AS (SELECT {DATA_LIST} FROM aqs_canon)
+(SELECT *, 1 AS action FROM (SELECT * FROM v EXCEPT ALL SELECT * FROM c))
+UNION ALL
+(SELECT *, 0 AS action FROM (SELECT * FROM c EXCEPT ALL SELECT * FROM v))
+"""
+
+_REST = [c for c in AQS_OUT if c != "date_last_changed"]
+REVISION_ONLY_CHANGES = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+n AS (SELECT DISTINCT {DATA_LIST} FROM l WHERE {VALID}),
+c AS (SELECT DISTINCT {DATA_LIST} FROM aqs_canon)
+SELECT {", ".join("n." + x for x in _REST)}, c.date_last_changed AS old_date_last_changed,
+       n.date_last_changed AS new_date_last_changed
+FROM n JOIN c ON {" AND ".join(f"n.{x} IS NOT DISTINCT FROM c.{x}" for x in _REST)}
+WHERE n.date_last_changed IS DISTINCT FROM c.date_last_changed
+"""
+
+CHUNK_ROW_POSITIONS = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+h AS (SELECT *, {AQS_HASH} AS row_hash FROM l WHERE {VALID}),
+c AS (SELECT *, {CELL} FROM h),
+p AS (SELECT *, row_number() OVER (PARTITION BY source, lat_bucket, lng_bucket, month
+                                   ORDER BY latitude DESC, longitude DESC, date DESC, row_hash) AS position FROM c)
+SELECT source, lat_bucket, lng_bucket, month, CAST((position - 1) // 250000 AS INTEGER) AS part, position, row_hash FROM p
+"""
+
+CHUNK_KEY_RANGES = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+c AS (SELECT *, {CELL} FROM l WHERE {VALID})
+SELECT source, lat_bucket, lng_bucket, month, 0 AS part,
+       min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude,
+       min(date) AS min_date, max(date) AS max_date
+FROM c GROUP BY ALL
+"""
+
+_RAW_KINDS = {
+    "parameter_code": "int", "poc": "int", "latitude": "double", "longitude": "double",
+    "date_local": "date", "observation_count": "int", "observation_percent": "double",
+    "arithmetic_mean": "double", "first_max_value": "double", "first_max_hour": "int",
+    "aqi": "int", "date_of_last_change": "date",
+}
+_RAW_COLS = [
+    "state_code", "county_code", "site_num", "parameter_code", "poc", "latitude", "longitude",
+    "datum", "parameter_name", "sample_duration", "pollutant_standard", "date_local",
+    "units_of_measure", "event_type", "observation_count", "observation_percent",
+    "arithmetic_mean", "first_max_value", "first_max_hour", "aqi", "method_code", "method_name",
+    "local_site_name", "address", "state_name", "county_name", "city_name", "cbsa_name",
+    "date_of_last_change",
+]
+_RAW_HASH = hash_sql([(c, _RAW_KINDS.get(c, "str")) for c in _RAW_COLS])
+DUPLICATE_RAW_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, {_RAW_HASH} AS row_hash, count(*) AS copies FROM {table} "
+    "GROUP BY ALL HAVING count(*) >= 2"
+    for _, table in AQS_SOURCE_TABLES
+)
+
+_LEGACY = "sha1(" + " || ".join(
+    f"coalesce({_text(c, _AQS_KINDS.get(c, 'str'))}, '')" for c in AQS_OUT
+) + ")"
+LEGACY_HASH_AMBIGUITIES = f"""
+WITH l AS (SELECT DISTINCT * FROM ({LOADED_AIR_QUALITY_ROWS}))
+SELECT {_LEGACY} AS legacy_hash, count(*) AS rows FROM l GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ORPHAN_FILES = """
+WITH f AS (SELECT DISTINCT bucket, key, size FROM object_listing
+           WHERE NOT ends_with(key, '/') AND string_split(key, '/')[-1] <> '_SUCCESS'),
+c AS (SELECT DISTINCT version FROM version_log WHERE status = 'committed'),
+v AS (SELECT *, regexp_extract(key, '(^|/)version=([^/]*)(/|$)', 2) AS v,
+             regexp_matches(key, '(^|/)version=[^/]*(/|$)') AS has_v FROM f WHERE starts_with(key, 'chunks/'))
+SELECT DISTINCT bucket, key, size FROM (
+  SELECT bucket, key, size FROM v WHERE has_v AND v NOT IN (SELECT version FROM c)
+  UNION ALL
+  SELECT bucket, key, size FROM f WHERE starts_with(key, 'chunks/tmp/'))
+"""
+
+_DIFF_HASH = AQS_HASH
+DIFF_CHUNKS = f"""
+WITH d AS ({CHANGESET}),
+c AS (SELECT *, {CELL}, {_DIFF_HASH} AS row_hash FROM d),
+p AS (SELECT *, row_number() OVER (PARTITION BY source, lat_bucket, lng_bucket, month
+                                   ORDER BY latitude DESC, longitude DESC, date DESC, row_hash, action) AS position FROM c)
+SELECT source, lat_bucket, lng_bucket, month, CAST((position - 1) // 250000 AS INTEGER) AS part,
+       count(*) AS num_rows, count(*) FILTER (WHERE action = 1) AS additions,
+       count(*) FILTER (WHERE action = 0) AS deletions
+FROM p GROUP BY ALL
+"""
+
+MULTI_LAYOUT = f"""
+SELECT 'approxlat_approxlng_yyyy_mm' AS layout, * FROM ({SPACE_FIRST_CHUNKS})
+UNION ALL
+SELECT 'yyyy_mm_approxlat_approxlng' AS layout, * FROM ({TIME_FIRST_CHUNKS})
+"""
+
 AQS_SQL = {
     "ingest_aqs_sources": INGESTED_AIR_QUALITY,
     "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
@@ -262,4 +360,14 @@ AQS_SQL = {
     "aborted_version_leftovers": ABORTED_VERSION_LEFTOVERS,
     "version_history_summary": VERSION_HISTORY_SUMMARY,
     "storage_by_version": STORAGE_BY_VERSION,
+    "diff_changeset_bag": BAG_CHANGESET,
+    "revision_only_changes": REVISION_ONLY_CHANGES,
+    "chunk_row_positions": CHUNK_ROW_POSITIONS,
+    "duplicate_rows_report": DUPLICATE_RAW_ROWS,
+    "legacy_hash_ambiguities": LEGACY_HASH_AMBIGUITIES,
+    "gsod_duplicate_station_days": GSOD_DUPLICATE_STATION_DAYS,
+    "orphan_files": ORPHAN_FILES,
+    "diff_chunks": DIFF_CHUNKS,
+    "multi_layout_aqs": MULTI_LAYOUT,
+    "chunk_key_ranges": CHUNK_KEY_RANGES,
 }
