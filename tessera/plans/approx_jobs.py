@@ -52,9 +52,13 @@ def approx_cell_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_changed_fraction(
-    spark: SparkSession, root: str, fraction: float = 0.25, seed: int = 17
+    spark: SparkSession, root: str, fraction: float = 1.0, seed: int = 17
 ) -> DataFrame:
-    """Estimated changed share per source from a sample of row hashes.
+    """Estimated changed share per source from 64-bit row digests.
+
+    Only (source, digest) pairs are shuffled, never whole rows. With the
+    default ``fraction`` of 1.0 every distinct row takes part and the only
+    error is a digest collision; a smaller fraction samples both sides.
 
     Both sides are sampled by the same hash rule (a row is in the sample
     when its 64-bit digest falls in the lowest ``fraction`` of the range),
