@@ -138,9 +138,10 @@ def build_chunk_store(
     """Lay out, write and describe one store; returns the manifest as written.
 
     ``df`` holds the loaded rows with ``row_hash``; rows with a missing key
-    are dropped (see the quarantine job to keep them). The manifest is built
-    from the files read back, so it describes what is really stored, and it
-    is written as a table next to the store.
+    are dropped (see the quarantine job to keep them). The manifest lists
+    every chunk with its folder, tag, labels, row count and key ranges, and
+    is written as a table next to the store; :func:`stored_files` reads the
+    files back when their names and stored order are needed.
     """
     layout = store.layout
     data_columns = [f.name for f in data_schema.fields]
@@ -154,27 +155,54 @@ def build_chunk_store(
     with laid_out(df, layout, group_cols) as rows:
         rows = rows.withColumn("chunk", chunk_id(store.dataset, layout, source_col))
         identity = write_chunks(rows, store, data_columns, group_cols=group_cols)
-        identity_path = f"{store.manifest_path}/_chunks"
-        identity.write.mode("errorifexists").parquet(identity_path)
-    identity = spark.read.parquet(identity_path)
+        # A chunk's folder is fixed by its path columns, so the manifest can
+        # name it without listing the store.
+        folder = F.concat_ws(
+            "/", *[F.concat(F.lit(f"{g}="), F.col(g)) for g in (*group_cols, "chunk")]
+        )
+        manifest = identity.select(
+            F.lit(store.dataset).alias("dataset"),
+            F.lit(layout.name).alias("layout"),
+            F.lit(store.version).alias("version"),
+            *cell_columns(layout, group_cols),
+            "part",
+            "chunk",
+            folder.alias("location"),
+            chunk_tag(store.dataset, layout, source_col, stamp).alias("tag"),
+            "num_rows",
+            "first_label",
+            "last_label",
+            *[c for c in identity.columns if c.startswith(("min_", "max_"))],
+        )
+        manifest.write.mode("errorifexists").parquet(f"{store.manifest_path}/chunks")
+    return read_manifest(spark, store)
+
+
+def stored_files(
+    spark: SparkSession,
+    store: ChunkStore,
+    data_schema: T.StructType,
+    group_cols: Sequence[str] = ("source",),
+) -> DataFrame:
+    """What the store really holds, read back: one row per file.
+
+    Columns: path columns, ``chunk``, ``filename`` (path below the version
+    folder), ``file_rows`` and the first and last label in stored order.
+    Only the label columns and file metadata are read.
+    """
     stored = read_chunks(spark, store, store_schema(data_schema, group_cols))
-    files = file_summaries(stored.select(*group_cols, "chunk", *LABEL_COLUMNS, "_metadata"), group_cols)
-    manifest = join_checked(identity, files, [*group_cols, "chunk"], how="left").select(
-        F.lit(store.dataset).alias("dataset"),
-        F.lit(layout.name).alias("layout"),
-        F.lit(store.version).alias("version"),
-        *cell_columns(layout, group_cols),
-        "part",
-        "chunk",
-        "filename",
-        chunk_tag(store.dataset, layout, source_col, stamp).alias("tag"),
-        F.col("file_rows").alias("num_rows"),
-        F.col("file_first_label").alias("first_label"),
-        F.col("file_last_label").alias("last_label"),
-        *[c for c in identity.columns if c.startswith(("min_", "max_"))],
+    return file_summaries(stored.select(*group_cols, "chunk", *LABEL_COLUMNS, "_metadata"), group_cols)
+
+
+def read_chunk_folder(
+    spark: SparkSession, store: ChunkStore, data_schema: T.StructType, location: str
+) -> DataFrame:
+    """Rows of one chunk, reading only its folder (named in the manifest)."""
+    return (
+        spark.read.schema(store_schema(data_schema))
+        .option("basePath", store.data_path)
+        .parquet(f"{store.data_path}/{location}")
     )
-    manifest.write.mode("errorifexists").parquet(f"{store.manifest_path}/chunks")
-    return read_manifest(spark, store)
 
 
 def read_manifest(spark: SparkSession, store: ChunkStore) -> DataFrame:

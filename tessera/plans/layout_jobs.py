@@ -20,7 +20,14 @@ from tessera.operators.layout import (
     with_cells,
 )
 from tessera.operators.joins import join_checked
-from tessera.plans.chunk_store import ChunkStore, build_chunk_store, read_chunks, store_schema
+from tessera.plans.chunk_store import (
+    ChunkStore,
+    build_chunk_store,
+    read_chunk_folder,
+    read_chunks,
+    store_schema,
+    stored_files,
+)
 from tessera.plans.loading import default_stamp, load_aqs, load_gsod
 from tessera.session import new_work_dir
 from tessera.spec import (
@@ -207,9 +214,26 @@ def chunk_tag(spark: SparkSession, root: str, stamp: str | None = None) -> DataF
 
 
 def chunk_manifest(spark: SparkSession, root: str, stamp: str | None = None) -> DataFrame:
-    """The manifest table of the space-first store: file, tag, labels, row count."""
-    m = chunk_aqs(spark, root, space_first(), stamp=stamp)
-    return m.select(*AQS_CELL, "part", "filename", "tag", "num_rows", "first_label", "last_label")
+    """The space-first manifest checked against storage: file, tag, labels, rows.
+
+    File names, row counts and labels come from the files read back, so
+    the result shows what is really stored; the manifest table is written
+    next to the store with the files' names added.
+    """
+    store, schema, m = build_aqs_store(spark, root, space_first(), stamp=stamp)
+    files = stored_files(spark, store, schema)
+    listed = join_checked(m, files, ["source", "chunk"], how="left").select(
+        *AQS_CELL,
+        "part",
+        "filename",
+        "tag",
+        F.col("file_rows").alias("num_rows"),
+        F.col("file_first_label").alias("first_label"),
+        F.col("file_last_label").alias("last_label"),
+    )
+    path = f"{store.manifest_path}/files"
+    listed.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def chunk_key_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -354,9 +378,13 @@ def read_chunk_by_tag(
     store, schema, manifest = build_aqs_store(spark, root, space_first(), stamp=stamp)
     if tag is None:
         tag = manifest.orderBy(F.col("num_rows").desc(), F.col("tag")).select("tag").first()[0]
-    wanted = manifest.filter(F.col("tag") == F.lit(tag)).select("chunk")
-    rows = stored_positions(spark, store, schema, manifest, chunks=wanted)
-    return rows.select(*AQS_DATA_COLUMNS, "position").orderBy("position")
+    found = manifest.filter(F.col("tag") == F.lit(tag)).select("location", "part").first()
+    if found is None:
+        return spark.createDataFrame([], T.StructType([*schema.fields[:-1], T.StructField("position", T.LongType())]))
+    rows = read_chunk_folder(spark, store, schema, found["location"])
+    cap = store.layout.max_chunk_length
+    position = F.lit(found["part"] * cap).cast("long") + F.col("_metadata.row_index") + F.lit(1)
+    return rows.select(*AQS_DATA_COLUMNS, position.alias("position")).orderBy("position")
 
 
 def adaptive_cell_split(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
