@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tessera.operators.joins import join_checked
 from tessera.operators.layout import LABEL_COLUMNS, cell_columns, label, laid_out
 from tessera.operators.tags import chunk_id, chunk_tag
+from tessera.session import shuffle_partitions
 from tessera.spec import Layout
 
 
@@ -64,8 +65,11 @@ def write_chunks(
     the in-memory row count, labels and key ranges (one row per chunk).
     """
     layout = store.layout
+    # An explicit partition count keeps adaptive execution from merging the
+    # write into a few tasks: file count, not bytes, drives the cost here.
+    n = shuffle_partitions(rows.sparkSession)
     files = (
-        rows.repartition(*group_cols, "chunk")
+        rows.repartition(n, *group_cols, "chunk")
         .sortWithinPartitions(*group_cols, "chunk", "position")
         .select(*group_cols, "chunk", *[c for c in data_columns if c not in group_cols])
     )

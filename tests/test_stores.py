@@ -79,3 +79,31 @@ def test_stream_restart_gives_the_batch_result(spark, small_root, tmp_path):
     batch = layout_jobs.chunk_gsod_space_first(spark, small_root)
     key = ["lat_bucket", "lng_bucket", "month", "part", "num_rows", "first_label", "last_label"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
+
+
+def test_change_stream_restart_matches_batch_diff(spark, small_root, tmp_path):
+    import shutil
+
+    from tessera.plans.diff_jobs import aqs_changeset
+    from tessera.streaming import jobs
+
+    # Each raw table arrives in two files; the second repeats every row of the first.
+    src = tmp_path / "src"
+    src.mkdir()
+    shutil.copy(f"{small_root}/aqs_canon.parquet", src / "aqs_canon.parquet")
+    halves = {}
+    for t in ("ozone_daily", "so2_daily", "co_daily", "no2_daily"):
+        raw = spark.read.parquet(f"{small_root}/{t}.parquet")
+        a, b = raw.randomSplit([0.5, 0.5], seed=11)
+        folder = src / f"{t}.parquet"
+        folder.mkdir()
+        a.write.mode("append").parquet(str(folder))
+        halves[t] = (folder, b.unionByName(a))
+    work = new_work_dir(spark, "test-change-stream")
+    jobs.stream_aqs_changes(spark, str(src), work=work)
+    for folder, rest in halves.values():
+        rest.write.mode("append").parquet(str(folder))
+    streamed = jobs.stream_aqs_changes(spark, str(src), work=work)
+    batch = aqs_changeset(spark, small_root)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
