@@ -177,3 +177,75 @@ def hot_cells_report(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CA
         "source", "lat_bucket", "lng_bucket", "month", "num_rows",
         F.ceil(F.col("num_rows") / F.lit(cap)).cast("long").alias("chunks"),
     )
+
+
+# Missing-value sentinels of the weather daily summary, per column.
+GSOD_SENTINELS = {
+    "temperature": 9999.9,
+    "dew_point": 9999.9,
+    "sea_level_pressure": 9999.9,
+    "station_pressure": 9999.9,
+    "visibility": 999.9,
+    "wind_speed": 999.9,
+    "max_wind_speed_sustained": 999.9,
+    "max_wind_speed_gust": 999.9,
+    "max_temperature": 9999.9,
+    "min_temperature": 9999.9,
+    "precipitation": 99.99,
+    "snow_depth": 999.9,
+}
+
+
+def gsod_sentinel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weather values that are missing-value sentinels, per column and year.
+
+    The daily summary marks a missing reading with a sentinel (9999.9,
+    999.9 or 99.99) rather than a null. Chunks keep sentinels as data; this
+    report shows how much of each column is really missing. One pass: the
+    per-column counts are unpivoted with ``stack`` after one aggregation.
+    """
+    g = load_gsod(spark, root)
+    aggs = [
+        F.sum((F.col(c) == F.lit(v)).cast("long")).alias(c) for c, v in GSOD_SENTINELS.items()
+    ]
+    per_year = g.groupBy(F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    pairs = ", ".join(f"'{c}', {c}" for c in GSOD_SENTINELS)
+    return per_year.select(
+        "year", "rows", F.expr(f"stack({len(GSOD_SENTINELS)}, {pairs}) AS (column_name, sentinels)")
+    ).select("year", "column_name", "rows", F.col("sentinels").cast("long").alias("sentinels"))
+
+
+def site_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring sites reported at more than one position.
+
+    A site is (state_code, county_code, site_num) in the raw tables. A site
+    whose coordinates change lands in several cells, so its rows move
+    between chunks on reload. Per source and site: distinct coordinate
+    pairs, distinct space-first cells (latitude and longitude buckets) and
+    rows. Rows with a missing coordinate are left out.
+    """
+    from tessera.functions.keys import bucket_latitude, bucket_longitude
+
+    parts = []
+    for name, table in [(s.name, s.table) for s in EPA_AQS.sources]:
+        raw = read_table(spark, root, table).select(
+            F.lit(name).alias("source"), "state_code", "county_code", "site_num", "latitude", "longitude"
+        )
+        parts.append(raw)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.filter(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & ~F.isnan("latitude") & ~F.isnan("longitude")
+    )
+    per_position = rows.groupBy("source", "state_code", "county_code", "site_num", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cells = F.struct(bucket_latitude(F.col("latitude")), bucket_longitude(F.col("longitude")))
+    out = per_position.groupBy("source", "state_code", "county_code", "site_num").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_distinct(cells).alias("cells"),
+        F.sum("n").alias("rows"),
+    )
+    return out.filter(F.col("positions") > 1)

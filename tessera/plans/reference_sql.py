@@ -339,6 +339,38 @@ UNION ALL
 SELECT 'yyyy_mm_approxlat_approxlng' AS layout, * FROM ({TIME_FIRST_CHUNKS})
 """
 
+_SENTINELS = {
+    "temperature": 9999.9, "dew_point": 9999.9, "sea_level_pressure": 9999.9,
+    "station_pressure": 9999.9, "visibility": 999.9, "wind_speed": 999.9,
+    "max_wind_speed_sustained": 999.9, "max_wind_speed_gust": 999.9,
+    "max_temperature": 9999.9, "min_temperature": 9999.9, "precipitation": 99.99,
+    "snow_depth": 999.9,
+}
+GSOD_SENTINELS = "\nUNION ALL\n".join(
+    f"SELECT CAST(year(date) AS INTEGER) AS year, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} = {v}) AS sentinels FROM ({_GSOD_RENAMED}) GROUP BY 1"
+    for c, v in _SENTINELS.items()
+)
+
+SITE_COORDINATE_DRIFT = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, state_code, county_code, site_num, "
+    "count(DISTINCT (latitude, longitude)) AS positions, "
+    "count(DISTINCT (round_even(latitude, 1) + 0.0, CAST(round_even(longitude, 0) AS INTEGER))) AS cells, "
+    f"count(*) AS rows FROM {table} "
+    "WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) "
+    "GROUP BY ALL HAVING count(DISTINCT (latitude, longitude)) > 1"
+    for name, table in AQS_SOURCE_TABLES
+)
+
+CELLS_TOUCHED_BY_VERSION = f"""
+WITH v AS (SELECT DISTINCT version FROM version_log WHERE dataset = 'epa_aqs' AND status = 'committed'),
+d AS (SELECT DISTINCT version, action, {DATA_LIST} FROM aqs_diffs WHERE version IN (SELECT version FROM v))
+SELECT version, source,
+       count(DISTINCT (round_even(latitude, 1) + 0.0, CAST(round_even(longitude, 0) AS INTEGER), strftime(date, '%Y-%m'))) AS cells,
+       count(*) FILTER (WHERE action = 1) AS additions, count(*) FILTER (WHERE action = 0) AS deletions
+FROM d GROUP BY ALL
+"""
+
 AQS_SQL = {
     "ingest_aqs_sources": INGESTED_AIR_QUALITY,
     "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
@@ -370,4 +402,7 @@ AQS_SQL = {
     "diff_chunks": DIFF_CHUNKS,
     "multi_layout_aqs": MULTI_LAYOUT,
     "chunk_key_ranges": CHUNK_KEY_RANGES,
+    "gsod_sentinel_report": GSOD_SENTINELS,
+    "site_coordinate_drift": SITE_COORDINATE_DRIFT,
+    "cells_touched_by_version": CELLS_TOUCHED_BY_VERSION,
 }
