@@ -211,3 +211,38 @@ def read_chunk_folder(
 
 def read_manifest(spark: SparkSession, store: ChunkStore) -> DataFrame:
     return spark.read.parquet(f"{store.manifest_path}/chunks")
+
+
+def nested_manifest(manifest: DataFrame, tables: dict[str, list[str]] | None = None) -> DataFrame:
+    """The flat manifest rolled up as nested documents.
+
+    One document per dataset, source, layout and month: the layout's label
+    columns, the source's tables (name and columns) and the chunks of that
+    month, sorted by cell and part. Splitting by month keeps every document
+    bounded by the cells of one month, however large the store grows; the
+    flat manifest stays the authoritative, queryable table.
+    """
+    label_cols = F.array(*[F.lit(c) for c in LABEL_COLUMNS])
+    chunk = F.struct(
+        "lat_bucket", "lng_bucket", "part", "chunk", "location", "tag",
+        "num_rows", "first_label", "last_label",
+    )
+    docs = manifest.groupBy("dataset", "source", "layout", "version", "month").agg(
+        F.sort_array(F.collect_list(chunk)).alias("chunks"),
+        F.sum("num_rows").alias("num_rows"),
+    )
+    docs = docs.withColumn("label_columns", label_cols)
+    if tables:
+        entries = F.array(
+            *[
+                F.struct(F.lit(name).alias("name"), F.array(*[F.lit(c) for c in cols]).alias("columns"))
+                for name, cols in tables.items()
+            ]
+        )
+        docs = docs.withColumn("tables", entries)
+    return docs
+
+
+def write_nested_manifest(docs: DataFrame, path: str) -> None:
+    """Write the nested manifest as JSON lines, one folder per dataset, source, layout."""
+    docs.write.partitionBy("dataset", "source", "layout").json(path)

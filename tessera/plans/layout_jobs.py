@@ -431,3 +431,27 @@ def adaptive_cell_split(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK
     for s in settled[1:]:
         out = out.unionByName(s)
     return out.withColumn("chunks", F.ceil(F.col("num_rows") / F.lit(cap)).cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Nested manifest of both air-quality layouts, written as JSON documents.
+
+    Returns the documents read back: one per dataset, source, layout and
+    month, with label columns, the source's table and its chunks.
+    """
+    from tessera.plans.chunk_store import nested_manifest, write_nested_manifest
+
+    stamp = default_stamp(spark, root)
+    work = new_work_dir(spark, "dataset-manifest")
+    loaded = f"{work}/_loaded"
+    load_aqs(spark, root).write.parquet(loaded)
+    df = spark.read.parquet(loaded)
+    manifests = []
+    for layout in (space_first(), time_first()):
+        _, _, m = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df)
+        manifests.append(m.drop(*[c for c in m.columns if c.startswith(("min_", "max_"))]))
+    docs = nested_manifest(
+        manifests[0].unionByName(manifests[1]), {"daily_summary": AQS_DATA_COLUMNS}
+    )
+    write_nested_manifest(docs, f"{work}/manifest.json")
+    return spark.read.json(f"{work}/manifest.json")

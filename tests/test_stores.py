@@ -107,3 +107,14 @@ def test_change_stream_restart_matches_batch_diff(spark, small_root, tmp_path):
     batch = aqs_changeset(spark, small_root)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_nested_manifest_holds_every_chunk_once(spark, small_root):
+    docs = layout_jobs.dataset_manifest(spark, small_root)
+    chunks = docs.select("layout", F.explode("chunks").alias("c")).select("layout", "c.chunk", "c.num_rows")
+    flat = layout_jobs.multi_layout_aqs(spark, small_root)
+    assert chunks.count() == flat.count()
+    assert chunks.select("layout", "chunk").distinct().count() == chunks.count()
+    total = {r[0]: r[1] for r in chunks.groupBy("layout").agg(F.sum("num_rows")).collect()}
+    expect = {r[0]: r[1] for r in flat.groupBy("layout").agg(F.sum("num_rows")).collect()}
+    assert total == expect
