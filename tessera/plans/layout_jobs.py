@@ -133,12 +133,23 @@ def multi_layout_aqs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CA
     return out[0].unionByName(out[1])
 
 
-def run_dataset_specs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
+def run_dataset_specs(
+    spark: SparkSession,
+    root: str,
+    cap: int = DEFAULT_CHUNK_CAP,
+    work: str | None = None,
+    stamp: str | None = None,
+) -> DataFrame:
     """Every dataset, source and layout in one run: stores and manifests.
 
     Layout keys are checked against each source's spec columns before any
     work starts; a failing source raises and stops the run. Each dataset's
     load is written once and shared by its layouts.
+
+    A rerun over the same ``work`` folder resumes: every store is built in
+    its own attempt folder and marked done by a small table written last, so
+    finished stores are reused and an interrupted one is rebuilt in a new
+    attempt (its partial files are never read, and nothing is deleted).
     """
     for dataset in (EPA_AQS, NOAA):
         for src in dataset.sources:
@@ -147,22 +158,30 @@ def run_dataset_specs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_C
                 bad = [k for k in lay.key_columns if k not in outputs]
                 if bad:
                     raise ValueError(f"{dataset.name}/{src.name}/{lay.name}: unknown keys {bad}")
-    stamp = default_stamp(spark, root)
-    work = new_work_dir(spark, "datasets")
-    parts = []
-    loads = {
-        EPA_AQS.name: (load_aqs(spark, root), aqs_store_schema),
-        NOAA.name: (load_gsod(spark, root, with_source=True), gsod_store_schema),
+    stamp = stamp or default_stamp(spark, root)
+    work = work or new_work_dir(spark, "datasets")
+    loaders = {
+        EPA_AQS.name: (lambda: load_aqs(spark, root), aqs_store_schema),
+        NOAA.name: (lambda: load_gsod(spark, root, with_source=True), gsod_store_schema),
     }
+    parts = []
     for dataset in (EPA_AQS, NOAA):
-        df, schema_of = loads[dataset.name]
-        path = f"{work}/_loaded/{dataset.name}"
-        df.write.parquet(path)
-        df = spark.read.parquet(path)
+        load, schema_of = loaders[dataset.name]
+        df = None
         for layout in dataset.sources[0].layouts:
             layout = layout.with_cap(cap)
-            store = ChunkStore(work, dataset.name, layout, stamp)
-            m = build_chunk_store(spark, df, store, schema_of(df), stamp)
+            done = f"{work}/_done/{dataset.name}/{layout.name}/version={stamp}"
+            if _exists(spark, f"{done}/_SUCCESS"):
+                manifest_path = spark.read.parquet(done).first()["manifest"]
+                m = spark.read.parquet(manifest_path)
+            else:
+                if df is None:
+                    df = _staged(spark, load(), f"{work}/_loaded/{dataset.name}/attempt={_attempt()}")
+                store = ChunkStore(f"{work}/attempt={_attempt()}", dataset.name, layout, stamp)
+                build_chunk_store(spark, df, store, schema_of(df), stamp)
+                manifest_path = f"{store.manifest_path}/chunks"
+                spark.createDataFrame([(manifest_path,)], "manifest string").coalesce(1).write.parquet(done)
+                m = spark.read.parquet(manifest_path)
             parts.append(m.select("dataset", "layout", *AQS_CELL, *CHUNK_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
@@ -170,6 +189,23 @@ def run_dataset_specs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_C
     return out
 
 
+def _attempt() -> str:
+    import uuid
+
+    return uuid.uuid4().hex[:12]
+
+
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def chunk_row_positions(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
     """Every valid air-quality row with its space-first cell, part and position.
 

@@ -34,3 +34,18 @@ def test_replicate_rows_emits_exact_copies_in_batches(spark):
     df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "x string, n int")
     got = replicate_rows(df, "n", batch=4).groupBy("x").count().collect()
     assert {r["x"]: r["count"] for r in got} == {"a": 25, "b": 1, "c": 10}
+
+
+def test_schema_drift_stops_the_diff(spark):
+    import pytest
+
+    from tessera.plans.diff_jobs import SchemaDriftError, check_schemas, schema_comparison
+
+    load = spark.createDataFrame([(1, 2.0, "a")], "k int, v double, s string")
+    canon = spark.createDataFrame([(1, "2.0", "a")], "k int, v string, s string")
+    rows = {r["column_name"]: r for r in schema_comparison(load, canon).collect()}
+    assert rows["v"]["load_type"] == "double" and rows["v"]["canon_type"] == "string"
+    assert not rows["v"]["match"] and rows["k"]["match"]
+    with pytest.raises(SchemaDriftError):
+        check_schemas(load, canon)
+    check_schemas(load, load)
