@@ -140,10 +140,12 @@ def test_site_coordinate_drift_finds_a_moved_site(spark, small_root, tmp_path):
         raw = spark.read.parquet(f"{small_root}/{t}.parquet")
         if t == "so2_daily":
             first = raw.filter(F.col("latitude").isNotNull()).select("state_code", "county_code", "site_num").first()
-            moved = (
+            site = (
                 (F.col("state_code") == first[0]) & (F.col("county_code") == first[1])
-                & (F.col("site_num") == first[2]) & (F.col("date_local") >= F.lit("2021-01-01").cast("date"))
+                & (F.col("site_num") == first[2])
             )
+            since = raw.filter(site).agg(F.min("date_local")).first()[0]
+            moved = site & (F.col("date_local") > F.lit(since))
             raw = raw.withColumn("latitude", F.when(moved, F.col("latitude") + 0.1).otherwise(F.col("latitude")))
         raw.write.parquet(str(tmp_path / f"{t}.parquet"))
     got = site_coordinate_drift(spark, str(tmp_path)).collect()
