@@ -371,7 +371,7 @@ SELECT version, source,
 FROM d GROUP BY ALL
 """
 
-AQS_SQL = {
+DUCKDB_SQL = {
     "ingest_aqs_sources": INGESTED_AIR_QUALITY,
     "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
     "chunk_aqs_time_first": TIME_FIRST_CHUNKS,
