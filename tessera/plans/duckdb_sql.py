@@ -371,6 +371,64 @@ SELECT version, source,
 FROM d GROUP BY ALL
 """
 
+WEATHER_TIME_FIRST_CHUNKS = WEATHER_SPACE_FIRST_CHUNKS.replace(
+    "ORDER BY latitude DESC, longitude DESC, date DESC, row_hash", "ORDER BY date DESC, latitude DESC, longitude DESC, row_hash"
+)
+
+WEATHER_CELL_COUNTS = f"""
+WITH g AS ({_GSOD_RENAMED})
+SELECT {CELL}, count(*) AS num_rows, count(DISTINCT station) AS stations
+FROM g WHERE {VALID} GROUP BY ALL
+"""
+
+VERSION_POINTER = """
+WITH c AS (SELECT DISTINCT * FROM version_log WHERE status = 'committed')
+SELECT dataset, arg_max(version, (published_at, version)) AS version, max(published_at) AS published_at,
+       count(DISTINCT version) AS versions
+FROM c GROUP BY dataset
+"""
+
+NEW_RAW_FILES = """
+WITH f AS (SELECT * FROM object_listing
+           WHERE bucket = 'geoversion-raw-sources' AND ends_with(key, '.csv')
+             AND NOT ends_with(key, '/') AND string_split(key, '/')[-1] <> '_SUCCESS')
+SELECT bucket, key, arg_max(size, (last_modified, size)) AS size, max(last_modified) AS last_modified
+FROM f GROUP BY bucket, key
+"""
+
+CSV_CHUNK_COUNTS = f"""
+SELECT source, lat_bucket, lng_bucket, month, part, num_rows FROM ({SPACE_FIRST_CHUNKS})
+"""
+
+HOT_CELLS = f"""
+WITH l AS ({LOADED_AIR_QUALITY_ROWS}),
+c AS (SELECT source, {CELL} FROM l WHERE {VALID})
+SELECT source, lat_bucket, lng_bucket, month, count(*) AS num_rows, CAST(ceil(count(*) / 250000) AS BIGINT) AS chunks
+FROM c GROUP BY ALL HAVING count(*) > 250000
+"""
+
+CROSS_LAYOUT = f"""
+WITH s AS (SELECT source, sum(num_rows) AS rows_space, count(*) AS chunks_space FROM ({SPACE_FIRST_CHUNKS}) GROUP BY source),
+t AS (SELECT source, sum(num_rows) AS rows_time, count(*) AS chunks_time FROM ({TIME_FIRST_CHUNKS}) GROUP BY source)
+SELECT source, rows_space, rows_time, chunks_space, chunks_time, true AS same FROM s JOIN t USING (source)
+"""
+
+VERSION_LINEAGE = """
+WITH RECURSIVE c AS (
+  SELECT version, min(parent_version) AS parent FROM (SELECT DISTINCT version, parent_version FROM version_log WHERE status = 'committed')
+  GROUP BY version HAVING count(DISTINCT coalesce(parent_version, chr(0))) = 1
+),
+walk(version, cur, depth) AS (
+  SELECT version, version, 0 FROM c
+  UNION ALL
+  SELECT w.version, c.parent, w.depth + 1 FROM walk w JOIN c ON c.version = w.cur
+  WHERE c.parent IS NOT NULL AND c.parent IN (SELECT version FROM c) AND w.depth < 10000
+),
+ends AS (SELECT w.version, w.cur, w.depth FROM walk w JOIN c ON c.version = w.cur WHERE c.parent IS NULL)
+SELECT v.version, CAST(e.depth AS INTEGER) AS depth, e.cur AS root
+FROM (SELECT DISTINCT version FROM version_log WHERE status = 'committed') v LEFT JOIN ends e USING (version)
+"""
+
 DUCKDB_SQL = {
     "ingest_aqs_sources": INGESTED_AIR_QUALITY,
     "chunk_aqs_space_first": SPACE_FIRST_CHUNKS,
@@ -405,4 +463,15 @@ DUCKDB_SQL = {
     "gsod_sentinel_report": GSOD_SENTINELS,
     "site_coordinate_drift": SITE_COORDINATE_DRIFT,
     "cells_touched_by_version": CELLS_TOUCHED_BY_VERSION,
+    "chunk_gsod_time_first": WEATHER_TIME_FIRST_CHUNKS,
+    "stream_gsod_chunks": WEATHER_SPACE_FIRST_CHUNKS,
+    "stream_aqs_changes": CHANGESET,
+    "stream_gsod_cell_counts": WEATHER_CELL_COUNTS,
+    "stream_version_pointer": VERSION_POINTER,
+    "stream_listing_new_files": NEW_RAW_FILES,
+    "write_chunks_csv": CSV_CHUNK_COUNTS,
+    "upsert_canon": APPLIED_CHANGESET,
+    "hot_cells_report": HOT_CELLS,
+    "cross_layout_consistency": CROSS_LAYOUT,
+    "version_lineage": VERSION_LINEAGE,
 }
