@@ -48,9 +48,11 @@ def version_rank(versions: DataFrame, version: str) -> int | None:
 
 def rank_at(versions: DataFrame, when) -> int | None:
     """Rank of the latest committed version published at or before ``when``."""
-    r = versions.filter(F.col("published_at") <= F.lit(when).cast("timestamp")).agg(
-        F.max("rank")
-    ).first()[0]
+    # The bound is cast from its text to the column's own type, so neither a
+    # Python nor a session time zone shifts it.
+    kind = versions.schema["published_at"].dataType.simpleString()
+    bound = F.lit(str(when)).cast(kind)
+    r = versions.filter(F.col("published_at") <= bound).agg(F.max("rank")).first()[0]
     return None if r is None else int(r)
 
 
