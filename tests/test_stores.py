@@ -151,3 +151,12 @@ def test_site_coordinate_drift_finds_a_moved_site(spark, small_root, tmp_path):
     got = site_coordinate_drift(spark, str(tmp_path)).collect()
     assert [(r["source"], r["site_num"]) for r in got] == [("so2_daily_summary", first[2])]
     assert got[0]["positions"] >= 2 and got[0]["cells"] == 2
+
+
+def test_compaction_keeps_chunks_whole_and_ordered(spark, small_root):
+    out = store_jobs.compact_chunk_store(spark, small_root, target_rows=50)
+    rows = out.collect()
+    assert all(r["in_order"] for r in rows)
+    assert len({r["chunk"] for r in rows}) == len(rows)
+    assert len({r["file"] for r in rows}) < len(rows)
+    assert sum(r["num_rows"] for r in rows) == load_canon(spark, small_root).count()
