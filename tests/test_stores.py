@@ -160,3 +160,26 @@ def test_compaction_keeps_chunks_whole_and_ordered(spark, small_root):
     assert len({r["chunk"] for r in rows}) == len(rows)
     assert len({r["file"] for r in rows}) < len(rows)
     assert sum(r["num_rows"] for r in rows) == load_canon(spark, small_root).count()
+
+
+def test_listing_stream_emits_each_file_once_and_keeps_the_latest(spark, small_root, tmp_path):
+    from tessera.streaming import jobs
+
+    listing = spark.read.parquet(f"{small_root}/object_listing.parquet")
+    folder = tmp_path / "object_listing.parquet"
+    listing.write.parquet(str(folder))
+    work = new_work_dir(spark, "test-listing-stream")
+    jobs.stream_listing_new_files(spark, str(tmp_path), work=work)
+    # The same files listed again a day later and one byte larger.
+    relisted = listing.withColumn("last_modified", F.col("last_modified") + F.expr("INTERVAL 1 DAY")).withColumn(
+        "size", F.col("size") + 1
+    )
+    relisted.write.mode("append").parquet(str(folder))
+    final = jobs.stream_listing_new_files(spark, str(tmp_path), work=work)
+    emitted = spark.read.parquet(f"{work}/emitted")
+    assert emitted.count() == emitted.select("bucket", "key").distinct().count() == final.count() > 0
+    raw = listing.filter(
+        (F.col("bucket") == jobs.RAW_SOURCE_BUCKET) & F.col("key").endswith(".csv")
+    ).groupBy("bucket", "key").agg(F.max("size").alias("size"))
+    expect = sorted((r["key"], r["size"] + 1) for r in raw.collect())
+    assert sorted((r["key"], r["size"]) for r in final.collect()) == expect
