@@ -50,13 +50,13 @@ def _texts(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     """Length-prefixed SHA-1 fingerprint over ``columns`` in the given order."""
-    parts = []
-    for t in _texts(df, columns):
-        parts.append(
-            F.when(t.isNull(), F.lit(NULL_TEXT)).otherwise(
-                F.concat(F.length(t).cast("string"), F.lit(":"), t)
-            )
-        )
+    # concat is null when the text is null, so coalesce supplies the null
+    # marker; the text stays outside any conditional branch, where code
+    # generation can compute it once for both its length and its value.
+    parts = [
+        F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit(NULL_TEXT))
+        for t in _texts(df, columns)
+    ]
     return F.sha1(F.concat(*parts))
 
 
