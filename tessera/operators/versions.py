@@ -28,16 +28,16 @@ COMMITTED = "committed"
 def committed_versions(log: DataFrame, dataset: str) -> DataFrame:
     """Distinct committed versions of ``dataset`` with ``rank`` 1..K by publish time.
 
-    The version log is metadata (one row per publish), so ranking it with a
-    global window is cheap.
+    Ranks are numbered per dataset over the version log (one row per
+    publish).
     """
     c = (
         log.filter((F.col("dataset") == dataset) & (F.col("status") == COMMITTED))
-        .select("version", "published_at", "parent_version")
+        .select("dataset", "version", "published_at", "parent_version")
         .distinct()
     )
-    w = Window.orderBy(F.col("published_at").asc(), F.col("version").asc())
-    return c.withColumn("rank", F.row_number().over(w))
+    w = Window.partitionBy("dataset").orderBy(F.col("published_at").asc(), F.col("version").asc())
+    return c.withColumn("rank", F.row_number().over(w)).drop("dataset")
 
 
 def version_rank(versions: DataFrame, version: str) -> int | None:
