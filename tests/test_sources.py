@@ -55,3 +55,10 @@ def test_listing_skips_folder_and_success_markers(spark, tmp_path):
         "bucket string, key string, size long",
     )
     assert sorted(r["key"] for r in data_files(rows).collect()) == ["k/_SUCCESS.txt", "k/x"]
+
+
+def test_csv_scan_infers_types_without_a_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\nq,1\nr,2\n")
+    df = scan_csv(spark, str(tmp_path / "a.csv"), None)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int"]
+    assert df.count() == 2
