@@ -96,3 +96,31 @@ def test_positions_do_not_depend_on_partition_count(spark):
             results.append(sorted(tuple(r) for r in chunk_summaries(pos, lay).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def test_null_keys_dropped_and_null_values_kept(spark):
+    from tessera.operators.layout import invalid_rows, valid_rows
+
+    df = spark.createDataFrame(
+        [(1.0, 2.0, "2020-01-01", None), (None, 2.0, "2020-01-01", "x"), (float("nan"), 2.0, "2020-01-01", "y"), (1.0, 2.0, None, "z")],
+        "latitude double, longitude double, d string, note string",
+    ).select("latitude", "longitude", F.to_date("d").alias("date"), "note")
+    lay = space_first()
+    kept = valid_rows(df, lay).collect()
+    assert len(kept) == 1 and kept[0]["note"] is None
+    assert invalid_rows(df, lay).count() == 3
+
+
+def test_five_rows_at_cap_two_make_chunks_of_two_two_one(spark):
+    rows = [("s", 10.0, 20.0, f"2020-03-0{i}", f"h{i}") for i in range(1, 6)]
+    lay = space_first(cap=2)
+    with laid_out(_frame(spark, rows), lay) as pos:
+        got = sorted((r["part"], r["num_rows"]) for r in chunk_summaries(pos, lay).collect())
+    assert got == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_one_row_chunk_has_equal_labels(spark):
+    lay = space_first(cap=1)
+    with laid_out(_frame(spark, [("s", 1.0, 2.0, "2021-05-05", "h")]), lay) as pos:
+        (c,) = chunk_summaries(pos, lay).collect()
+    assert c["num_rows"] == 1 and c["first_label"] == c["last_label"]
