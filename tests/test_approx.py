@@ -57,3 +57,13 @@ def test_point_in_time_range_equals_filtered_version(spark, small_root):
     got = version_jobs.point_in_time_key_range(spark, small_root, at, **bounds)
     exp = version_jobs.read_version(spark, small_root, at).filter(version_jobs.in_range(**bounds))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_chunk_filters_have_no_false_negatives(spark, small_root):
+    from tessera.plans.store_jobs import approx_chunk_membership
+
+    rows = approx_chunk_membership(spark, small_root, fp_rate=0.01).collect()
+    assert rows and all(r["false_negatives"] == 0 for r in rows)
+    probes = sum(r["probes"] for r in rows)
+    hits = sum(r["probe_hits"] for r in rows)
+    assert probes > 0 and hits / probes < 0.05
