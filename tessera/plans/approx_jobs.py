@@ -19,7 +19,7 @@ def approx_distinct_sites_per_cell(spark: SparkSession, root: str) -> DataFrame:
     lay = space_first()
     cells = with_cells(valid_rows(load_aqs(spark, root, hashed=False), lay), lay)
     return cells.groupBy("source", "lat_bucket", "lng_bucket", "month").agg(
-        F.approx_count_distinct(row_digest(["site_num", "latitude", "longitude"]), 0.01).alias("sites")
+        F.approx_count_distinct(row_digest(["site_num", "latitude", "longitude"], cells), 0.01).alias("sites")
     )
 
 
@@ -29,8 +29,8 @@ def approx_distinct_rows_by_source(spark: SparkSession, root: str) -> DataFrame:
     canon = load_canon(spark, root)
     both = load.withColumn("_side", F.lit("load")).unionByName(canon.withColumn("_side", F.lit("canon")))
     est = both.groupBy("source").agg(
-        F.approx_count_distinct(F.when(F.col("_side") == "load", row_digest(DATA)), 0.005).alias("load_rows"),
-        F.approx_count_distinct(F.when(F.col("_side") == "canon", row_digest(DATA)), 0.005).alias("canon_rows"),
+        F.approx_count_distinct(F.when(F.col("_side") == "load", row_digest(DATA, both)), 0.005).alias("load_rows"),
+        F.approx_count_distinct(F.when(F.col("_side") == "canon", row_digest(DATA, both)), 0.005).alias("canon_rows"),
     )
     return est
 
@@ -68,7 +68,7 @@ def approx_changed_fraction(
     """
     load = valid_rows(load_aqs(spark, root, hashed=False), space_first()).select(*DATA)
     canon = load_canon(spark, root)
-    digest = row_digest(DATA)
+    digest = row_digest(DATA, canon)
     keep = (F.abs(F.xxhash64(digest, F.lit(seed))) % F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
     a = load.select("source", digest.alias("d")).filter(keep).withColumn("_new", F.lit(1)).withColumn("_old", F.lit(0))
     b = canon.select("source", digest.alias("d")).filter(keep).withColumn("_new", F.lit(0)).withColumn("_old", F.lit(1))
