@@ -42,7 +42,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, at_most: int = S
         while start < len(ends):
             limit = (ends[start - 1] if start else 0) + at_most
             stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-            yield batch.slice(start, stop - start)
+            # Copied: some string functions of Arrow misread arrays that start inside a buffer.
+            yield batch if stop - start == len(ends) else batch.take(pa.array(np.arange(start, stop)))
             start = stop
 
 
@@ -54,6 +55,8 @@ def runs(stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sums(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each run (0 for an empty one)."""
+    if values.dtype.kind == "f":  # no differences of long running sums
+        return np.bincount(np.repeat(np.arange(len(stops)), runs(stops)[1]), values, len(stops))
     total = np.concatenate([[0], np.cumsum(values)])
     starts, _ = runs(stops)
     return total[stops] - total[starts]

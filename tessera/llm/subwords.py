@@ -97,6 +97,11 @@ class WordEncoder:
         at = np.repeat(start - (ends - length), length) + np.arange(ends[-1])
         return self._pool[at], np.concatenate([[0], ends])[stops]
 
+    def word_sizes(self, codes: np.ndarray, words: list[str]) -> np.ndarray:
+        """Ids of each word, for words that ``encode_words`` has just encoded."""
+        n = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+        return self._length[n][codes] if len(codes) else np.zeros(0, np.int64)
+
     def _learn(self, new: list[str]) -> None:
         if not new:
             return
