@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import bucket_latitude, bucket_longitude, bucket_year_month
 from tessera.operators.diff import apply_changeset, bag_changeset, changeset
-from tessera.operators.ingest import with_row_hash
+from tessera.operators.ingest import project_rename, with_row_hash
 from tessera.operators.joins import join_checked
-from tessera.operators.layout import valid_rows
+from tessera.operators.layout import all_valid, valid_rows
 from tessera.plans.chunk_store import ChunkStore, build_chunk_store
 from tessera.plans.layout_jobs import AQS_CELL, build_aqs_store
 from tessera.plans.loading import (
@@ -18,7 +18,7 @@ from tessera.plans.loading import (
     load_aqs,
     load_canon,
 )
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, read_table
 from tessera.spec import AQS_DATA_COLUMNS, DEFAULT_CHUNK_CAP, EPA_AQS, space_first
 from tessera.operators.tags import chunk_id, diff_chunk_tag as diff_tag_expr
 from pyspark.sql import types as T
@@ -74,15 +74,34 @@ def check_schemas(load: DataFrame, canon: DataFrame) -> None:
 
 
 def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
-    """Column-by-column comparison of the load's and the canon's schemas."""
-    return schema_comparison(load_aqs(spark, root, hashed=False), load_canon(spark, root))
+    """Column-by-column comparison of the delivered sources' and the canon's schemas."""
+    return schema_comparison(delivered(spark, root), load_canon(spark, root))
+
+
+def delivered(spark: SparkSession, root: str) -> DataFrame:
+    """An empty table with the types the sources came with, before the load casts them.
+
+    Where sources differ, the type that is not the declared one shows.
+    """
+    declared = load_aqs(spark, root, hashed=False).schema
+    types = {f.name: f.dataType for f in declared}
+    for spec in EPA_AQS.sources:
+        for f in project_rename(read_table(spark, root, spec.table), spec.columns).schema:
+            if f.name in types and f.dataType != declared[f.name].dataType:
+                types[f.name] = f.dataType
+    return spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in types.items()]))
+
+
+def check_delivered(spark: SparkSession, root: str) -> None:
+    """Stop before a diff when a source's column came with another type than the canon's."""
+    check_schemas(delivered(spark, root), load_canon(spark, root))
 
 
 def aqs_changeset(spark: SparkSession, root: str) -> DataFrame:
     """Set changeset of the valid load against the canon (schemas checked first)."""
     new = valid_load(spark, root)
     canon = load_canon(spark, root)
-    check_schemas(new, canon)
+    check_delivered(spark, root)
     return changeset(new, canon, DATA)
 
 
@@ -94,7 +113,7 @@ def diff_store(
     Inside a cell, changes follow the data order, then the action.
     """
     layout = space_first(cap=cap)
-    hashed = with_row_hash(changes, DATA)
+    hashed = with_row_hash(all_valid(changes, layout, "the changeset"), DATA)
     schema = T.StructType([hashed.schema[c] for c in [*DATA, "row_hash", "action"]])
     store = ChunkStore(f"{work}/diffs", EPA_AQS.name, layout, stamp)
     from tessera.operators.layout import laid_out
@@ -126,7 +145,7 @@ def diff_changeset_bag(spark: SparkSession, root: str) -> DataFrame:
     """Multiset changeset: changed repeat counts show as added or deleted copies."""
     new = valid_load(spark, root)
     canon = load_canon(spark, root)
-    check_schemas(new, canon)
+    check_delivered(spark, root)
     return bag_changeset(new, canon, DATA)
 
 

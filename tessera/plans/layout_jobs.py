@@ -19,6 +19,7 @@ from tessera.operators.layout import (
     valid_rows,
     with_cells,
 )
+from tessera.operators.ingest import with_row_hash
 from tessera.operators.joins import join_checked
 from tessera.plans.chunk_store import (
     ChunkStore,
@@ -180,7 +181,7 @@ def run_dataset_specs(
                 store = ChunkStore(f"{work}/attempt={_attempt()}", dataset.name, layout, stamp)
                 build_chunk_store(spark, df, store, schema_of(df), stamp)
                 manifest_path = f"{store.manifest_path}/chunks"
-                spark.createDataFrame([(manifest_path,)], "manifest string").coalesce(1).write.parquet(done)
+                spark.createDataFrame([(manifest_path,)], "manifest string").coalesce(1).write.mode("append").parquet(done)
                 m = spark.read.parquet(manifest_path)
             parts.append(m.select("dataset", "layout", *AQS_CELL, *CHUNK_COLUMNS))
     out = parts[0]
@@ -307,6 +308,25 @@ def write_chunks_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def row_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows ``missing`` from ``stored`` and ``extra`` in it, per source, as multisets.
+
+    Fingerprints are computed from the data columns of both sides: a stored
+    fingerprint says nothing about the values stored next to it.
+    """
+    sides = [
+        with_row_hash(df.select(*AQS_DATA_COLUMNS), AQS_DATA_COLUMNS).groupBy("source", "row_hash").agg(F.count(F.lit(1)).alias(n))
+        for df, n in ((expected, "n_in"), (stored, "n_out"))
+    ]
+    both = sides[0].join(sides[1], ["source", "row_hash"], "full_outer").na.fill(0, ["n_in", "n_out"])
+    return both.groupBy("source").agg(
+        F.sum("n_in").alias("input_rows"),
+        F.sum("n_out").alias("stored_rows"),
+        F.sum(F.greatest(F.col("n_in") - F.col("n_out"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("n_out") - F.col("n_in"), F.lit(0))).alias("extra"),
+    )
+
+
 def chunk_roundtrip_check(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
     """Verify a written space-first store against its input, per source.
 
@@ -318,20 +338,8 @@ def chunk_roundtrip_check(spark: SparkSession, root: str, cap: int = DEFAULT_CHU
     layout = space_first(cap=cap)
     df = load_aqs(spark, root)
     store, schema, manifest = build_aqs_store(spark, root, layout, df=df)
-    stored = stored_positions(spark, store, schema, manifest)
-    inp = valid_rows(df, layout).groupBy("source", "row_hash").agg(F.count(F.lit(1)).alias("n_in"))
-    out = stored.groupBy("source", "row_hash").agg(F.count(F.lit(1)).alias("n_out"))
-    cmp = inp.join(out, ["source", "row_hash"], "full_outer").select(
-        "source",
-        F.coalesce("n_in", F.lit(0)).alias("n_in"),
-        F.coalesce("n_out", F.lit(0)).alias("n_out"),
-    )
-    rows_cmp = cmp.groupBy("source").agg(
-        F.sum("n_in").alias("input_rows"),
-        F.sum("n_out").alias("stored_rows"),
-        F.sum(F.greatest(F.col("n_in") - F.col("n_out"), F.lit(0))).alias("missing"),
-        F.sum(F.greatest(F.col("n_out") - F.col("n_in"), F.lit(0))).alias("extra"),
-    )
+    stored = with_row_hash(stored_positions(spark, store, schema, manifest), AQS_DATA_COLUMNS)
+    rows_cmp = row_differences(valid_rows(df, layout), stored)
     # Order check: each stored row against the next stored row of its chunk.
     from pyspark.sql import Window
 
@@ -375,7 +383,7 @@ def cross_layout_consistency(spark: SparkSession, root: str) -> DataFrame:
     res = {}
     for name, layout in (("space", space_first()), ("time", time_first())):
         store, schema, manifest = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df)
-        stored = read_chunks(spark, store, store_schema(schema))
+        stored = with_row_hash(read_chunks(spark, store, store_schema(schema)), AQS_DATA_COLUMNS)
         res[name] = (manifest, stored)
     counts = []
     for name, (manifest, stored) in res.items():
