@@ -18,7 +18,7 @@ from tessera.session import new_work_dir
 
 # Text handled at once inside a task, so that a batch of very long documents
 # needs no more memory than one of short ones.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:

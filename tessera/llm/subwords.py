@@ -24,7 +24,7 @@ VOCABULARY_SIZE = 49_408
 
 # Words a worker keeps; the cache starts afresh beyond it (memory only, the
 # ids are the same with any size).
-CACHE_WORDS = 700_000
+CACHE_WORDS = 300_000
 
 # A word whose closing punctuation the tokenizer cuts off on its own.
 _TAIL = re.compile(r"(.*[A-Za-z0-9ß-öø-ÿ])([.,!?%&$#*|;:]+)", re.S)
