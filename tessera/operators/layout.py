@@ -47,6 +47,15 @@ def invalid_rows(df: DataFrame, layout: Layout) -> DataFrame:
     return df.filter(~valid_key_flag(df, layout))
 
 
+def set_aside(df: DataFrame, layout: Layout, path: str) -> DataFrame:
+    """The rows that can be placed; the others go to ``path/rows``, their number to ``path/counts``."""
+    spark = df.sparkSession
+    invalid_rows(df, layout).write.parquet(f"{path}/rows")
+    aside = spark.read.schema(df.schema).parquet(f"{path}/rows")
+    aside.agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/counts")
+    return valid_rows(df, layout)
+
+
 def valid_key_flag(df: DataFrame, layout: Layout) -> Column:
     """Boolean column: all layout keys present and not NaN."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -56,12 +65,12 @@ def valid_key_flag(df: DataFrame, layout: Layout) -> Column:
 
 def with_cells(df: DataFrame, layout: Layout) -> DataFrame:
     """Add the bucketed cell key columns; raw keys stay as they are."""
-    return df.withColumns({k.cell_column: k.bucket(F.col(k.column)) for k in layout.keys})
+    return df.withColumns({k.cell_column: k.bucket(F.col(k.column)) for k in layout.bucketed})
 
 
 def cell_columns(layout: Layout, group_cols: Sequence[str] = ()) -> list[str]:
     """Cell columns in a fixed order: group columns, then space, then time."""
-    ordered = sorted(layout.keys, key=lambda k: LABEL_COLUMNS.index(k.label) if k.label in LABEL_COLUMNS else 99)
+    ordered = sorted(layout.bucketed, key=lambda k: LABEL_COLUMNS.index(k.label) if k.label in LABEL_COLUMNS else 99)
     return [*group_cols, *[k.cell_column for k in ordered]]
 
 

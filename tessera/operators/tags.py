@@ -18,7 +18,7 @@ from tessera.spec import Layout
 
 def _cell_text(layout: Layout) -> list[Column]:
     parts = []
-    for k in layout.keys:
+    for k in layout.bucketed:
         c = F.col(k.cell_column)
         if k.cell_column == "lat_bucket":
             text = c.cast("decimal(6,1)").cast("string")

@@ -123,6 +123,41 @@ def version_diff(
     )
 
 
+def validity_runs(canon: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row with every unbroken run of versions that hold it.
+
+    ``first`` is the rank of the run's first version, ``until`` that of the
+    first version after it (null if the latest one still holds the row).
+    """
+    op = F.struct(F.col("rank"), F.col("pri"), F.col("member"))
+    seen = _events(canon, changes, columns).groupBy(*columns).agg(
+        F.max("_canon").alias("_canon"),
+        F.array_sort(F.collect_set(F.when(F.col("rank").isNotNull(), op))).alias("_ops"),
+    )
+    # Of one version's operations the first decides what the version before held.
+    seen = seen.withColumn(
+        "_ops", F.filter("_ops", lambda x, i: (i == 0) | (x["rank"] != F.get("_ops", i - 1)["rank"]))
+    )
+    # From each rank on, up to the next one, the row is held or not.
+    starts = F.concat(F.array(F.lit(1)), F.transform("_ops", lambda x: x["rank"]))
+    held = F.concat(F.transform("_ops", lambda x: x["member"]), F.array("_canon"))
+    seen = seen.withColumn("_spans", F.arrays_zip(starts.alias("rank"), held.alias("held")))
+    # An operation of the first version leaves no version before it.
+    seen = seen.withColumn(
+        "_spans", F.filter("_spans", lambda x, i: (i > 0) | (F.coalesce(F.get("_ops", F.lit(0))["rank"], F.lit(2)) > 1))
+    )
+    turns = F.filter(
+        "_spans", lambda x, i: x["held"] != F.when(i == 0, F.lit(0)).otherwise(F.get("_spans", i - 1)["held"])
+    )
+    # Turns alternate: held, not held, held, ...
+    seen = seen.withColumn("_turns", turns).where(F.size("_turns") > 0)
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("_turns") - 1, F.lit(2)),
+        lambda i: F.struct(F.get("_turns", i)["rank"].alias("first"), F.get("_turns", i + 1)["rank"].alias("until")),
+    )
+    return seen.select(*columns, F.explode(runs).alias("_run")).select(*columns, "_run.first", "_run.until")
+
+
 def version_sizes_and_consistency(
     canon: DataFrame, changes: DataFrame, columns: Sequence[str], latest_rank: int
 ) -> tuple[DataFrame, DataFrame]:

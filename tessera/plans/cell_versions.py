@@ -1,0 +1,123 @@
+"""Versions in one store that share the stored rows of unchanged cells.
+
+A version's folder holds the rows of the cells it changed, and a table of
+``places``: for each of its cells, the folder that holds the rows. Opening a
+version reads those folders. Earlier versions stay as they are, and the log
+names a version only after all its data is written.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.operators.diff import apply_changeset, changeset
+from tessera.operators.joins import join_checked
+from tessera.operators.layout import valid_key_flag, with_cells
+from tessera.operators.versions import version_rows
+from tessera.plans.loading import load_canon
+from tessera.plans.version_jobs import changes_of, versions_of
+from tessera.plans.versioning import LOG_SCHEMA, PublishError, VersionStore
+from tessera.session import new_work_dir
+from tessera.spec import AQS_DATA_COLUMNS, space_first
+
+DATA = AQS_DATA_COLUMNS
+
+# Holds the rows that have no place in any cell.
+NO_CELL = ""
+
+
+def with_cell(df: DataFrame) -> DataFrame:
+    """``df`` with its space-first cell as one text, ``cell``."""
+    layout = space_first()
+    parts: list[Column] = [F.col(c).cast("string") for c in ("source", *layout.cell_columns)]
+    name = F.when(valid_key_flag(df, layout), F.concat_ws("|", *parts)).otherwise(NO_CELL)
+    return with_cells(df, layout).withColumn("cell", name).drop(*layout.cell_columns)
+
+
+def places(spark: SparkSession, store: VersionStore, version: str | None) -> DataFrame:
+    """``cell``, ``location`` and ``num_rows`` for every cell of a version (none for no version)."""
+    schema = "cell string, location string, num_rows bigint"
+    if version is None:
+        return spark.createDataFrame([], schema)
+    row = store.log(spark).where(F.col("version") == version).first()
+    if row is None:
+        raise PublishError(f"{version} was not published into {store.root}")
+    return spark.read.schema(schema).parquet(f"{row['location']}/places")
+
+
+def open_cells(spark: SparkSession, at: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows of the cells in ``at``, with the columns of ``like``."""
+    found = [like.select(*DATA).limit(0)]
+    for r in at.select("location").distinct().collect():  # at most one per version
+        rows = spark.read.parquet(f"{r['location']}/rows")
+        own = at.where(F.col("location") == r["location"]).select("cell")
+        found.append(join_checked(rows, own, ["cell"], how="left_semi").select(*DATA))
+    return reduce(DataFrame.unionByName, found)
+
+
+def publish_cells(spark: SparkSession, store: VersionStore, rows: DataFrame, stamp: str, parent: str | None) -> None:
+    """Publish distinct ``rows`` as ``stamp``, writing only cells that differ from ``parent``."""
+    if store.log(spark).where(F.col("version") == stamp).count():
+        raise PublishError(f"version {stamp} is already logged")
+    base = store.attempt_root(stamp, uuid.uuid4().hex[:12])
+    before = places(spark, store, parent)
+    with_cell(changeset(rows, open_cells(spark, before, rows), DATA)).write.parquet(f"{base}/changeset")
+    changes = spark.read.parquet(f"{base}/changeset")
+    changed = changes.select("cell").distinct()
+    old = open_cells(spark, join_checked(before, changed, ["cell"], how="left_semi"), rows)
+    # Sorted by cell, so that readers of a few cells skip most of each file.
+    with_cell(apply_changeset(old, changes, DATA)).repartitionByRange("cell", "site_num", "date").sortWithinPartitions(
+        "cell"
+    ).write.parquet(f"{base}/rows")
+    written = spark.read.parquet(f"{base}/rows").groupBy("cell").agg(F.count(F.lit(1)).alias("num_rows"))
+    kept = join_checked(before, changed, ["cell"], how="left_anti")
+    kept.unionByName(written.withColumn("location", F.lit(base))).write.parquet(f"{base}/places")
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    store.append(spark, (stamp, store.dataset, now, parent, "committed", base))
+
+
+def describe_version(spark: SparkSession, store: VersionStore, version: str, parent: str | None, like: DataFrame) -> tuple:
+    """A published version against its parent, counted from the rows read back.
+
+    Cells that both read from one place cannot differ, so only the others are compared.
+    """
+    now, then = places(spark, store, version), places(spark, store, parent)
+    moved = now.select("cell", "location").exceptAll(then.select("cell", "location"))
+    gone = then.select("cell", "location").exceptAll(now.select("cell", "location"))
+    counts = changeset(open_cells(spark, moved, like), open_cells(spark, gone, like), DATA).agg(
+        F.count_if(F.col("action") == 1).alias("additions"), F.count_if(F.col("action") == 0).alias("deletions")
+    )
+    added, deleted = counts.first()
+    real = F.col("cell") != NO_CELL
+    rewritten = moved.select("cell").union(gone.select("cell")).where(real).distinct().count()
+    kept = now.where(real).count() - moved.where(real).count()
+    return version, parent, open_cells(spark, now, like).count(), added, deleted, rewritten, kept
+
+
+def publish_version_history(spark: SparkSession, root: str, store: VersionStore | None = None) -> DataFrame:
+    """Replay the version log into one store, then open every version again and describe it.
+
+    Given the same ``store`` after a stop, versions it has logged are not
+    published again.
+    """
+    store = store or VersionStore(new_work_dir(spark, "version-history"))
+    store.seed_log(spark, spark.createDataFrame([], LOG_SCHEMA))
+    canon, versions = load_canon(spark, root), versions_of(spark, root)
+    changes = changes_of(spark, root, versions)
+    order = [(r["rank"], r["version"]) for r in versions.select("rank", "version").orderBy("rank").collect()]
+    logged = {r["version"] for r in store.log(spark).select("version").collect()}
+    parents = dict(zip([v for _, v in order], [None, *[v for _, v in order]]))
+    for rank, version in order:
+        if version not in logged:
+            rows = version_rows(canon, changes.where(F.col("rank") > rank), DATA, rank)
+            publish_cells(spark, store, rows, version, parents[version])
+    return spark.createDataFrame(
+        [describe_version(spark, store, v, parents[v], canon) for _, v in order],
+        "version string, parent_version string, num_rows bigint, additions bigint, deletions bigint, "
+        "cells_rewritten bigint, cells_kept bigint",
+    )

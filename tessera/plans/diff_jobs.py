@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import value_text
 from tessera.functions.keys import bucket_latitude, bucket_longitude, bucket_year_month
 from tessera.operators.diff import apply_changeset, bag_changeset, changeset
 from tessera.operators.ingest import project_rename, with_row_hash
@@ -262,6 +263,47 @@ def revision_only_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# What makes two air-quality rows the same reading.
+READING = ["source", "site_num", "latitude", "longitude", "date", "sample_duration", "pollutant_standard"]
+
+
+def edited_values(spark: SparkSession, root: str) -> DataFrame:
+    """What the new load revised, value by value.
+
+    A reading with exactly one deleted and one added row was edited; each
+    column that differs gives a row with the old and the new value as text.
+    Changes that cannot be paired this way go to a table of their own.
+    """
+    work = new_work_dir(spark, "edited-values")
+    aqs_changeset(spark, root).write.parquet(f"{work}/changeset")
+    changes = spark.read.parquet(f"{work}/changeset")
+    values = [c for c in DATA if c not in READING]
+    added, row = F.col("action") == 1, F.struct(*values)
+    readings = changes.groupBy(*READING).agg(
+        F.count_if(added).alias("additions"),
+        F.count_if(~added).alias("deletions"),
+        F.max(F.when(~added, row)).alias("old"),
+        F.max(F.when(added, row)).alias("new"),
+    )
+    paired = (F.col("additions") == 1) & (F.col("deletions") == 1)
+    rest = readings.where(~paired).select(*READING)
+    join_checked(changes, rest, READING, how="left_semi", null_safe=True).write.parquet(f"{work}/unpaired")
+    types = {f.name: f.dataType for f in changes.schema}
+    each = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                value_text(F.col(f"old.{c}"), types[c]).alias("old_value"),
+                value_text(F.col(f"new.{c}"), types[c]).alias("new_value"),
+                F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")).alias("same"),
+            )
+            for c in values
+        ]
+    )
+    edits = readings.where(paired).select(*READING, F.explode(each).alias("edit")).where(~F.col("edit.same"))
+    return edits.select(*READING, "edit.column_name", "edit.old_value", "edit.new_value")
+
+
 def upsert_canon(spark: SparkSession, root: str) -> DataFrame:
     """New canon from the old one and the changeset, rewriting only changed cells.
 
@@ -272,4 +314,11 @@ def upsert_canon(spark: SparkSession, root: str) -> DataFrame:
     """
     from tessera.plans.versioning import upsert_version
 
-    return upsert_version(spark, root)
+    return upsert_version(spark, root).rows
+
+
+def upsert_canon_rewritten_chunks(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
+    """Which chunks merging the new load into the stored canon rewrites, adds, removes or keeps."""
+    from tessera.plans.versioning import upsert_version
+
+    return upsert_version(spark, root, cap=cap).chunks

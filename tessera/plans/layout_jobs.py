@@ -16,6 +16,7 @@ from tessera.operators.layout import (
     cell_columns,
     cell_sizes,
     laid_out,
+    set_aside,
     valid_rows,
     with_cells,
 )
@@ -29,7 +30,7 @@ from tessera.plans.chunk_store import (
     store_schema,
     stored_files,
 )
-from tessera.plans.loading import default_stamp, load_aqs, load_gsod
+from tessera.plans.loading import default_stamp, load_aqs, load_canon, load_gsod
 from tessera.session import new_work_dir
 from tessera.spec import (
     AQS_DATA_COLUMNS,
@@ -39,6 +40,7 @@ from tessera.spec import (
     GSOD_DATA_COLUMNS,
     NOAA,
     Layout,
+    by_day,
     space_first,
     time_first,
 )
@@ -115,6 +117,44 @@ def chunk_gsod_time_first(spark: SparkSession, root: str, cap: int = DEFAULT_CHU
     return chunk_gsod(spark, root, time_first(cap=cap)).select(*GSOD_CELL, *CHUNK_COLUMNS)
 
 
+def chunk_gsod_manifest(
+    spark: SparkSession, root: str, stamp: str = "20240101-000000", cap: int = DEFAULT_CHUNK_CAP
+) -> DataFrame:
+    """Every file of the space-first weather store with its tag, labels and row count.
+
+    Names, counts and labels are read back from the files themselves; the
+    list is kept as a table next to the store.
+    """
+    df = load_gsod(spark, root, with_source=True)
+    store = ChunkStore(new_work_dir(spark, "gsod-manifest"), NOAA.name, space_first(cap=cap), stamp)
+    chunks = build_chunk_store(spark, df, store, gsod_store_schema(df), stamp)
+    files = stored_files(spark, store, gsod_store_schema(df)).drop("source")
+    listed = join_checked(files, chunks.select("chunk", *GSOD_CELL, "part", "tag"), ["chunk"])
+    path = f"{store.manifest_path}/files"
+    listed.select(
+        *GSOD_CELL,
+        "part",
+        "filename",
+        "tag",
+        F.col("file_rows").alias("num_rows"),
+        F.col("file_first_label").alias("first_label"),
+        F.col("file_last_label").alias("last_label"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def chunk_canon_by_day(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
+    """The current canon laid out by source and day, ascending: one row per chunk.
+
+    Rows with a NaN or null key have no place; they are set aside and counted
+    next to the store.
+    """
+    layout, work = by_day(cap=cap), new_work_dir(spark, "canon-by-day")
+    placed = with_row_hash(set_aside(load_canon(spark, root), layout, f"{work}/set_aside"), AQS_DATA_COLUMNS)
+    manifest = build_aqs_store(spark, root, layout, work=work, df=placed)[2]
+    return manifest.select("source", F.col("day").alias("date"), *CHUNK_COLUMNS)
+
+
 def multi_layout_aqs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
     """Both air-quality layouts from one read of the sources.
 

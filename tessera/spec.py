@@ -19,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tessera.functions.flags import WEATHER_FLAGS, decode_flags
-from tessera.functions.keys import bucket_latitude, bucket_longitude, bucket_year_month
+from tessera.functions.keys import bucket_day, bucket_latitude, bucket_longitude, bucket_year_month
 
 DEFAULT_CHUNK_CAP = 250_000
 
 
 @dataclass(frozen=True)
 class LayoutKey:
-    """One raw key of a layout and the cell column its bucket function makes."""
+    """One raw key of a layout and the cell column its bucket function makes.
+
+    A key without a cell column only orders the rows inside a cell.
+    """
 
     column: str
-    cell_column: str
-    bucket: Callable[[Column], Column]
+    cell_column: str = ""
+    bucket: Callable[[Column], Column] | None = None
     tag_name: str = ""
 
     @property
@@ -51,7 +54,11 @@ class Layout:
 
     @property
     def cell_columns(self) -> list[str]:
-        return [k.cell_column for k in self.keys]
+        return [k.cell_column for k in self.bucketed]
+
+    @property
+    def bucketed(self) -> list[LayoutKey]:
+        return [k for k in self.keys if k.cell_column]
 
     def with_cap(self, cap: int) -> "Layout":
         if cap < 1:
@@ -117,6 +124,12 @@ def time_first(date_column: str = "date", cap: int = DEFAULT_CHUNK_CAP) -> Layou
     )
 
 
+def by_day(date_column: str = "date", cap: int = DEFAULT_CHUNK_CAP) -> Layout:
+    """One cell per day, rows ascending by place, for readers of single days."""
+    day = LayoutKey(date_column, "day", bucket_day, "date")
+    return Layout("yyyy_mm_dd", (day, LayoutKey("latitude"), LayoutKey("longitude")), False, cap)
+
+
 # Raw daily air-quality summary, one table per pollutant, in delivery order.
 AQS_RAW_SCHEMA = T.StructType(
     [
