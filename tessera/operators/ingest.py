@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import row_hash
@@ -24,17 +24,12 @@ def load_source(
     path: str,
     fmt: str = "parquet",
     with_source: bool = True,
-    observation: Observation | None = None,
 ) -> DataFrame:
     """One source: declared read, projection and renaming, then its transform.
 
-    With ``with_source`` a leading ``source`` column names the source. An
-    ``observation`` records the row count as the data flows, without a
-    separate counting scan.
+    With ``with_source`` a leading ``source`` column names the source.
     """
     raw = scan(spark, path, spec.raw_schema, fmt=fmt, required=list(spec.columns))
-    if observation is not None:
-        raw = raw.observe(observation, F.count(F.lit(1)).alias("rows"))
     out = project_rename(raw, spec.columns)
     if spec.transform is not None:
         out = spec.transform(out)
@@ -43,25 +38,15 @@ def load_source(
     return out
 
 
-def load_dataset(
-    spark: SparkSession,
-    dataset: DatasetSpec,
-    root: str,
-    observations: dict[str, Observation] | None = None,
-) -> DataFrame:
+def load_dataset(spark: SparkSession, dataset: DatasetSpec, root: str) -> DataFrame:
     """All sources of a dataset from a table folder, as one table with ``source``.
 
     Each source is read from ``<root>/<table>.parquet``; sources sharing a
-    definition are simply unioned. Pass a dict to receive one row-count
-    observation per source.
+    definition are simply unioned.
     """
     frames = []
     for spec in dataset.sources:
-        obs = None
-        if observations is not None:
-            obs = Observation(f"rows_{dataset.name}_{spec.name}")
-            observations[spec.name] = obs
-        frames.append(load_source(spark, spec, table_path(root, spec.table), observation=obs))
+        frames.append(load_source(spark, spec, table_path(root, spec.table)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -20,15 +20,15 @@ from tessera.spec import AQS_DATA_COLUMNS, EPA_AQS, GSOD, GSOD_DATA_COLUMNS
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 
 
-def load_aqs(spark: SparkSession, root: str, hashed: bool = True, observations=None) -> DataFrame:
+def load_aqs(spark: SparkSession, root: str, hashed: bool = True) -> DataFrame:
     """The four air-quality sources as one table (source first), with ``row_hash``."""
-    df = load_dataset(spark, EPA_AQS, root, observations)
+    df = load_dataset(spark, EPA_AQS, root)
     return with_row_hash(df, AQS_DATA_COLUMNS) if hashed else df
 
 
-def load_gsod(spark: SparkSession, root: str, with_source: bool = False, observation=None) -> DataFrame:
+def load_gsod(spark: SparkSession, root: str, with_source: bool = False) -> DataFrame:
     """Weather rows renamed, flags decoded, with ``row_hash`` over the 25 columns."""
-    df = load_source(spark, GSOD, table_path(root, GSOD.table), with_source=False, observation=observation)
+    df = load_source(spark, GSOD, table_path(root, GSOD.table), with_source=False)
     df = with_row_hash(df, GSOD_DATA_COLUMNS)
     if with_source:
         df = df.select(F.lit(GSOD.name).alias("source"), *df.columns)
@@ -40,10 +40,6 @@ def load_canon(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "aqs_canon").select(*AQS_DATA_COLUMNS)
 
 
-def aqs_data(df: DataFrame) -> DataFrame:
-    return df.select(*AQS_DATA_COLUMNS)
-
-
 def default_stamp(spark: SparkSession, root: str) -> str:
     """A version stamp one second after the latest logged publish.
 

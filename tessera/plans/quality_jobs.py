@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.flags import WEATHER_FLAGS, code_is_well_formed
 from tessera.functions.names import clean_name, sanitized_names
@@ -12,7 +16,17 @@ from tessera.operators.diff import duplicate_counts
 from tessera.operators.layout import cell_sizes, invalid_rows, valid_key_flag
 from tessera.plans.loading import load_aqs, load_canon, load_gsod
 from tessera.session import new_work_dir, read_table
-from tessera.spec import AQS_DATA_COLUMNS, AQS_SOURCE_TABLES, DEFAULT_CHUNK_CAP, EPA_AQS, space_first
+from tessera.sources.csv import scan_csv_by_header
+from tessera.spec import (
+    AQS_COLUMNS,
+    AQS_CSV_HEADERS,
+    AQS_DATA_COLUMNS,
+    AQS_RAW_SCHEMA,
+    AQS_SOURCE_TABLES,
+    DEFAULT_CHUNK_CAP,
+    EPA_AQS,
+    space_first,
+)
 
 DATA = AQS_DATA_COLUMNS
 AQS_TABLES = [t for _, t in AQS_SOURCE_TABLES]
@@ -27,16 +41,44 @@ def _source_names(spark: SparkSession) -> DataFrame:
 def ingest_aqs_sources(spark: SparkSession, root: str) -> DataFrame:
     """The four sources, renamed under one definition, with ``row_hash``.
 
-    Row counts per source are recorded by observations while the rows flow.
+    The row count of each source is kept in a table (see :func:`record_counts`).
+    """
+    df = load_aqs(spark, root)
+    record_counts(df, new_work_dir(spark, "ingest"))
+    return df
+
+
+def record_counts(df: DataFrame, work: str) -> None:
+    """Write the number of rows per source to ``work/row_counts``.
+
+    Over Parquet the count needs no column of the data.
     """
-    return load_aqs(spark, root, observations={})
+    df.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{work}/row_counts")
+
+
+def ingest_aqs_csv(spark: SparkSession, folders: Mapping[str, str], work: str | None = None) -> DataFrame:
+    """Load folders of the publisher's CSV files, one per source, into one typed table.
+
+    ``folders`` maps a source name to its folder. Columns are found by header
+    name. The table is written to ``work/loaded``, its row counts per source
+    beside it.
+    """
+    work = work or new_work_dir(spark, "ingest-csv")
+    fields = {AQS_CSV_HEADERS[raw]: T.StructField(name, AQS_RAW_SCHEMA[raw].dataType) for raw, name in AQS_COLUMNS.items()}
+    frames = [
+        scan_csv_by_header(spark, folder, fields).select(F.lit(source).alias("source"), *AQS_COLUMNS.values())
+        for source, folder in folders.items()
+    ]
+    reduce(DataFrame.unionByName, frames).write.parquet(f"{work}/loaded")
+    loaded = spark.read.parquet(f"{work}/loaded")
+    record_counts(loaded, work)
+    return loaded
 
 
 def ingest_gsod(spark: SparkSession, root: str) -> DataFrame:
     """Weather rows renamed, six flags decoded, with ``row_hash``."""
-    from pyspark.sql import Observation
-
-    return load_gsod(spark, root, observation=Observation("rows_noaa_gsod"))
+    record_counts(load_gsod(spark, root, with_source=True), new_work_dir(spark, "ingest"))
+    return load_gsod(spark, root)
 
 
 def scan_canon_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -195,6 +195,39 @@ AQS_COLUMNS = {
     "date_of_last_change": "date_last_changed",
 }
 
+# Header of the publisher's CSV files for each raw air-quality column.
+AQS_CSV_HEADERS = {
+    "state_code": "State Code",
+    "county_code": "County Code",
+    "site_num": "Site Num",
+    "parameter_code": "Parameter Code",
+    "poc": "POC",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
+    "datum": "Datum",
+    "parameter_name": "Parameter Name",
+    "sample_duration": "Sample Duration",
+    "pollutant_standard": "Pollutant Standard",
+    "date_local": "Date Local",
+    "units_of_measure": "Units of Measure",
+    "event_type": "Event Type",
+    "observation_count": "Observation Count",
+    "observation_percent": "Observation Percent",
+    "arithmetic_mean": "Arithmetic Mean",
+    "first_max_value": "1st Max Value",
+    "first_max_hour": "1st Max Hour",
+    "aqi": "AQI",
+    "method_code": "Method Code",
+    "method_name": "Method Name",
+    "local_site_name": "Local Site Name",
+    "address": "Address",
+    "state_name": "State Name",
+    "county_name": "County Name",
+    "city_name": "City Name",
+    "cbsa_name": "CBSA Name",
+    "date_of_last_change": "Date of Last Change",
+}
+
 # Source name and raw table of each pollutant, all sharing one definition.
 AQS_SOURCE_TABLES = (
     ("ozone_daily_summary", "ozone_daily"),

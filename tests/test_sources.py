@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.csv import compact_csv, scan_csv
+from tessera.sources.csv import compact_csv, scan_csv, scan_csv_by_header
 from tessera.sources.listing import data_files, list_files
 from tessera.sources.tables import MissingColumnsError, scan
 
@@ -62,3 +62,14 @@ def test_csv_scan_infers_types_without_a_schema(spark, tmp_path):
     df = scan_csv(spark, str(tmp_path / "a.csv"), None)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int"]
     assert df.count() == 2
+
+
+def test_csv_columns_are_found_by_header(spark, tmp_path):
+    fields = {"1st Max Value": T.StructField("max_value", T.DoubleType()), "Site Num": T.StructField("site_num", T.StringType())}
+    (tmp_path / "a b.csv").write_text('"Site Num","1st Max Value",Other\n0012,NaN,x\n" a,""b""\nc",,y\n')
+    (tmp_path / "c.csv").write_text('1st Max Value,Site Num\n2.5,""\n1.0,\n')
+    got = [tuple(map(str, r)) for r in scan_csv_by_header(spark, str(tmp_path), fields).collect()]
+    assert sorted(got) == [("1.0", "None"), ("2.5", ""), ("None", ' a,"b"\nc'), ("nan", "0012")]
+    (tmp_path / "d.csv").write_text("Site Num\n1\n")
+    with pytest.raises(MissingColumnsError):
+        scan_csv_by_header(spark, str(tmp_path), fields)

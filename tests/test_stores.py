@@ -183,3 +183,37 @@ def test_listing_stream_emits_each_file_once_and_keeps_the_latest(spark, small_r
     ).groupBy("bucket", "key").agg(F.max("size").alias("size"))
     expect = sorted((r["key"], r["size"] + 1) for r in raw.collect())
     assert sorted((r["key"], r["size"]) for r in final.collect()) == expect
+
+
+def test_late_deliveries_are_counted_whatever_the_batches(spark, small_root, tmp_path):
+    from collections import defaultdict
+
+    from tessera.operators.layout import valid_rows, with_cells
+    from tessera.operators.ingest import project_rename
+    from tessera.spec import GSOD_COLUMNS, space_first
+    from tessera.streaming import jobs
+
+    raw = spark.read.parquet(f"{small_root}/gsod_arrivals.parquet")
+    rows = valid_rows(project_rename(raw, {**GSOD_COLUMNS, "arrived_at": "arrived_at"}), space_first())
+    rows = with_cells(rows, space_first()).select("lat_bucket", "lng_bucket", "month", "arrived_at").collect()
+    last = defaultdict(str)
+    for r in rows:
+        last[r["arrived_at"]] = max(last[r["arrived_at"]], r["month"])
+    reached = {t: max((m for u, m in last.items() if u < t), default="") for t in last}
+    expected = defaultdict(lambda: [0, set(), 0])
+    for r in rows:
+        cell = expected[tuple(r)[:3]]
+        cell[0] += 1
+        cell[1].add(r["arrived_at"])
+        cell[2] += r["month"] < reached[r["arrived_at"]]
+
+    # The deliveries come in two runs of the stream.
+    folder, middle = tmp_path / "gsod_arrivals.parquet", sorted(last)[len(last) // 2]
+    work = new_work_dir(spark, "test-deliveries")
+    for part in (raw.where(F.col("arrived_at") < F.lit(middle)), raw.where(F.col("arrived_at") >= F.lit(middle))):
+        part.write.mode("append").parquet(str(folder))
+        got = jobs.stream_gsod_chunks_late_rows(spark, str(tmp_path), work=work).collect()
+    assert {tuple(r)[:3]: (r["num_rows"], r["deliveries"], r["late_rows"]) for r in got} == {
+        c: (n, len(t), late) for c, (n, t, late) in expected.items()
+    }
+    assert any(r["late_rows"] for r in got)
