@@ -155,6 +155,15 @@ def test_baseline_score_and_model(spark, texts, monkeypatch):
         assert (g.n_tokens, g.n_known) == (n, known) and abs(g.base_score - base) < 1e-6 and g.score < 0
 
 
+def test_score_follows_single_words_far_back(spark):
+    pairs = [(a, b) for a in ("alpha", "gamma") for b in ("alpha", "gamma")]
+    told = [f"{w} {'of ' * 40}{w}" for w in ("alpha", "gamma")] * 1500
+    df = table(spark, told + [f"{a} {'of ' * 40}{b}" for a, b in pairs])
+    got = {r.id: r.score for r in scoring.score_texts(df, df.doc_id < len(told)).where("not training").collect()}
+    same, other, other_too, same_too = (got[len(told) + i] for i in range(4))
+    assert same + same_too > other + other_too + 0.2  # equal if the first word is out of sight
+
+
 def test_archives_read_back(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://a/1", long), (5, None, long), (3, "http://b/\n3", long), (2, "http://b/2", None), (4, "http://b/4", ""), (6, "u", "WARC/1.1\r\n\r\n")]
