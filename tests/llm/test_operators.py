@@ -164,6 +164,14 @@ def test_score_follows_single_words_far_back(spark):
     assert same + same_too > other + other_too + 0.2  # equal if the first word is out of sight
 
 
+def test_language_model_learns_from_long_texts(spark):
+    r = random.Random(2)
+    told = [" ".join(r.choice(["alpha of", "gamma the"]) for _ in range(14_000)) for _ in range(8)]
+    df = table(spark, [*told, "alpha of gamma the " * 20, "alpha the gamma of " * 20])
+    got = {r.id: r.score for r in scoring.score_texts(df, df.doc_id < len(told)).collect()}
+    assert got[len(told)] > got[len(told) + 1] + 5
+
+
 def test_archives_read_back(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://a/1", long), (5, None, long), (3, "http://b/\n3", long), (2, "http://b/2", None), (4, "http://b/4", ""), (6, "u", "WARC/1.1\r\n\r\n")]
