@@ -44,12 +44,12 @@ def drop_repeated_lines(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         others(docs, id_col, text_col).alias("rest"),
-    )
+    ).withColumn("own", F.xxhash64("text"))  # tells rows of equal id apart
     key = F.btrim(F.col("line"), F.lit(_SPACE))
     lines = (
-        table.select("id", F.posexplode_outer(F.split(lower_ascii(F.col("text")), "\n")).alias("at", "line"))
+        table.select("id", "own", F.posexplode_outer(F.split(lower_ascii(F.col("text")), "\n")).alias("at", "line"))
         .where(F.char_length(key) >= min_chars)
-        .select("id", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
+        .select("id", "own", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
     )
     # Most lines are unique: drop those first, then count documents exactly.
     often = staged(
@@ -70,14 +70,14 @@ def drop_repeated_lines(
     dropped = staged(
         repeats.join(sized(shared, BROADCAST_ROWS), ["h1", "h2"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy(F.col("id").alias("dropped_id"))
+        .groupBy(F.col("id").alias("dropped_id"), F.col("own").alias("dropped_own"))
         .agg(F.collect_set("at").alias("dropped")),
         "dropped-lines",
     )
     every = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     return (
-        table.join(sized(dropped, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("dropped_id")), "left")
+        table.join(sized(dropped, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("own") == F.col("dropped_own")), "left")
         .withColumn("lines", every)
         .select(
             "id",

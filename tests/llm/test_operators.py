@@ -60,6 +60,13 @@ def test_repeated_lines_stay_in_the_last_document_only(spark, texts):
     assert "rest" in got.columns and got.select("rest.score", "rest.id").count() == len(texts)
 
 
+@pytest.mark.parametrize("shared_id", [1, None])
+def test_repeated_lines_of_rows_that_share_an_id(spark, shared_id):
+    line = "This very line stands in many documents"
+    df = table(spark, [f"{line}\nonly here", f"only there\n{line}", line, line], [shared_id, shared_id, 2, 3])
+    assert rows(lines.drop_repeated_lines(df).where("n_lines = 2"), "text", "n_dropped") == [("only here", 1), ("only there", 1)]
+
+
 def test_near_duplicates_follow_links(spark, texts):
     docs = list(enumerate(texts))
     assert rows(simhash.near_duplicates(table(spark, texts)), "id", "group") == sorted(plain.groups(docs), key=repr)
