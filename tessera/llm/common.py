@@ -113,6 +113,36 @@ def sized(small: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(small) if small.count() <= limit else small
 
 
+def frequent(counts: DataFrame, n: str, at_most: int) -> int:
+    """The lowest power of two that at most ``at_most`` rows of ``counts`` reach in column ``n``."""
+    steps = counts.groupBy(F.floor(F.log2(n)).cast("int").alias("step")).agg(F.count(F.lit(1)).alias("rows"))
+    limit, rows = 1, 0
+    for r in sorted(steps.collect(), reverse=True):  # a row per power of two
+        rows += r["rows"]
+        if rows > at_most:
+            limit = 2 ** (r["step"] + 1)
+            break
+    return limit
+
+
+# Groups of more than one row in this many are few enough to broadcast.
+HOT_SHARE = 20_000
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group (null without one), without one task per large group.
+
+    ``groups`` has one row per ``key``, with the number of its rows in ``size``. Both
+    are staged tables. Groups of more than one row in ``HOT_SHARE`` can only be
+    that many, so they are broadcast and their rows stay where they are; no
+    key of the others fills a task.
+    """
+    large = F.col(size) > F.lit(rows.count() / HOT_SHARE)
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key, "left")
+    return rows.join(hot, key).unionByName(rest)
+
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

@@ -124,9 +124,9 @@ class WordEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for x in found for i in x), np.uint16, int(lengths.sum()))
         first, count = len(self._number), len(new)
-        self._start = _room(self._start, first + count)
-        self._length = _room(self._length, first + count)
-        self._pool = _room(self._pool, self._used + len(flat))
+        self._start = with_room(self._start, first + count)
+        self._length = with_room(self._length, first + count)
+        self._pool = with_room(self._pool, self._used + len(flat))
         self._start[first : first + count] = self._used + np.cumsum(lengths) - lengths
         self._length[first : first + count] = lengths
         self._pool[self._used : self._used + len(flat)] = flat
@@ -152,25 +152,26 @@ class WordEncoder:
         return self._ends
 
 
-def _room(a: np.ndarray, size: int) -> np.ndarray:
+def printable_bytes() -> dict[str, int]:
+    """The character that tokenizer files write for each byte: itself if printable, else the next free one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def with_room(a: np.ndarray, size: int) -> np.ndarray:
     if size <= len(a):
         return a
-    out = np.zeros(max(size, 2 * len(a)), a.dtype)
+    out = np.zeros((max(size, 2 * len(a)), *a.shape[1:]), a.dtype)
     out[: len(a)] = a
     return out
 
 
 def _letter_encoding(vocabulary: dict[str, int]):
-    """The same merges for words of letters, each closed by ``|`` in place of ``</w>``.
-
-    The file writes every byte as one printable character: itself if
-    printable, else the next free character from U+0100 on.
-    """
+    """The same merges for words of letters, each closed by ``|`` in place of ``</w>``."""
     import tiktoken
 
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte = printable_bytes()
     ranks = {}
     for token, i in vocabulary.items():
         stem = token.removesuffix("</w>")

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import re
 import zlib
@@ -101,3 +102,51 @@ def archived(pages):
 
 def crc(number):
     return zlib.crc32(str(number).encode())
+
+
+def infilled(doc, text, seed=7):
+    """The example of one document: its parts by plain slicing, and the form."""
+    text = text or ""
+    units = re.findall(r"[^\n]*\n|[^\n]+", text)
+    h = hashlib.sha256(f"{seed}:{'' if doc is None else doc}".encode()).hexdigest()
+    h = [int(h[i : i + 8], 16) for i in range(0, 32, 8)]
+    a, b = sorted(x % (len(units) + 1) for x in h[:2])
+    p, m, s = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if not text or any(k in text for k in ("<P>", "<S>", "<M>")):
+        return text, "plain", len(units), None, None
+    if h[3] % 100 < 50:
+        return f"<S>{s}<P>{p}<M>{m}", "spm", len(units), len(p), len(m)
+    return f"<P>{p}<S>{s}<M>{m}", "psm", len(units), len(p), len(m)
+
+
+def repeats(docs):
+    """Per row: the id that keeps its text, how many share it, and the text's digest."""
+    digest = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).digest()
+    held = collections.defaultdict(list)
+    for doc, text in docs:
+        held[digest(text)].append(doc)
+    keeper = {k: min((d for d in v if d is not None), default=None) for k, v in held.items()}
+    return [(doc, keeper[d], len(held[d]), d) for doc, text in docs for d in [digest(text)]]
+
+
+def alignments(texts, a, b, a_bytes, b_bytes):
+    """Tokens, groups, best links and link counts of each text, token by token."""
+    found = []
+    for text in texts:
+        x, y = (a(" " + text), b(text)) if text else ([], [])
+        raw = (" " + text).encode() if text else b""
+        if b"".join(map(a_bytes.__getitem__, x)) != raw or b"".join(map(b_bytes.__getitem__, y)) != raw:
+            x, y = [], []
+        ends = [list(itertools.accumulate(len(size[i]) for i in ids)) for ids, size in ((x, a_bytes), (y, b_bytes))]
+        groups, links, start = [], [], 0
+        for end in sorted(set(ends[0]) & set(ends[1])):
+            own = [[i for i, e in zip(ids, es) if start < e <= end] for ids, es in zip((x, y), ends)]
+            groups.append("|".join(",".join(map(str, ids)) for ids in own))
+            links.append((own[0][-1], own[1][-1]))
+            start = end
+        found.append((len(x), len(y), links, ";".join(groups)))
+    count = collections.Counter(link for f in found for link in f[2])
+    best = collections.defaultdict(int)
+    for (_, y), n in count.items():
+        best[y] = max(best[y], n)
+    return [(n, m, len(ls), sum(count[l] == best[l[1]] for l in ls), sum(count[l] for l in ls), g) for n, m, ls, g in found]
