@@ -41,3 +41,24 @@ def has_valid_keys(keys: Sequence[str], double_keys: Sequence[str] = ()) -> Colu
     for k in double_keys:
         cond = cond & ~F.isnan(F.col(k))
     return cond
+
+
+def interleaved(*numbers: Column) -> Column:
+    """One number out of several small ones (below 65,536), their bits taken in turn (Z-order).
+
+    Sorted by it, values that are close in every number mostly stay close.
+    """
+    k = len(numbers)
+    # A byte with its bits spread out, so that the others' fit in between.
+    spread = F.array(*[F.lit(sum((b >> i & 1) << i * k for i in range(8))).cast("long") for b in range(256)])
+    place = F.lit(0).cast("long")
+    for j, n in enumerate(numbers):
+        low, high = F.get(spread, n.cast("int").bitwiseAND(255)), F.get(spread, F.shiftright(n.cast("int"), 8))
+        place = place.bitwiseOR(F.shiftleft(low, j)).bitwiseOR(F.shiftleft(high, 8 * k + j))
+    return place
+
+
+def curve_place(lat_bucket: Column, lng_bucket: Column, month: Column) -> Column:
+    """Where a cell of 0.1 degrees by a degree by a month lies on the Z-order curve; null without a place."""
+    months = F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    return interleaved(F.round(lat_bucket * 10) + 900, lng_bucket + 180, months)

@@ -30,18 +30,6 @@ def valid_rows(df: DataFrame, layout: Layout) -> DataFrame:
     return df.filter(valid_key_flag(df, layout))
 
 
-class MissingKeysError(ValueError):
-    """Rows that a job must not lose have no place in a chunk."""
-
-
-def all_valid(df: DataFrame, layout: Layout, what: str) -> DataFrame:
-    """``df``, if all its rows can be placed; otherwise an error that counts the others."""
-    lost = invalid_rows(df, layout).count()
-    if lost:
-        raise MissingKeysError(f"{what} has {lost} rows with a null or NaN key")
-    return df
-
-
 def invalid_rows(df: DataFrame, layout: Layout) -> DataFrame:
     """Rows that cannot be placed in a chunk."""
     return df.filter(~valid_key_flag(df, layout))
@@ -126,19 +114,6 @@ def chunk_summaries(
     )
 
 
-def chunk_key_ranges(
-    rows: DataFrame,
-    layout: Layout,
-    group_cols: Sequence[str] = ("source",),
-    label_columns: Sequence[str] = LABEL_COLUMNS,
-) -> DataFrame:
-    """Per chunk, the minimum and maximum of every raw key."""
-    aggs = []
-    for c in label_columns:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    return rows.groupBy(*cell_columns(layout, group_cols), "part").agg(*aggs)
-
-
 def cell_sizes(df: DataFrame, layout: Layout, group_cols: Sequence[str] = ("source",)) -> DataFrame:
     """Valid rows per cell (no ordering needed)."""
     cells = with_cells(valid_rows(df, layout), layout)

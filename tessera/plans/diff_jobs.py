@@ -10,7 +10,7 @@ from tessera.functions.keys import bucket_latitude, bucket_longitude, bucket_yea
 from tessera.operators.diff import apply_changeset, bag_changeset, changeset
 from tessera.operators.ingest import project_rename, with_row_hash
 from tessera.operators.joins import join_checked
-from tessera.operators.layout import all_valid, valid_rows
+from tessera.operators.layout import set_aside, valid_rows
 from tessera.plans.chunk_store import ChunkStore, build_chunk_store
 from tessera.plans.layout_jobs import AQS_CELL, build_aqs_store
 from tessera.plans.loading import (
@@ -75,8 +75,8 @@ def check_schemas(load: DataFrame, canon: DataFrame) -> None:
 
 
 def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
-    """Column-by-column comparison of the delivered sources' and the canon's schemas."""
-    return schema_comparison(delivered(spark, root), load_canon(spark, root))
+    """Column-by-column comparison of the delivered sources' and the canon's schemas, as stored."""
+    return schema_comparison(delivered(spark, root), read_table(spark, root, "aqs_canon"))
 
 
 def delivered(spark: SparkSession, root: str) -> DataFrame:
@@ -94,15 +94,15 @@ def delivered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_delivered(spark: SparkSession, root: str) -> None:
-    """Stop before a diff when a source's column came with another type than the canon's."""
-    check_schemas(delivered(spark, root), load_canon(spark, root))
+    """Stop before a diff when a column of a source or of the canon is missing, new or of another type."""
+    check_schemas(delivered(spark, root), read_table(spark, root, "aqs_canon"))
 
 
 def aqs_changeset(spark: SparkSession, root: str) -> DataFrame:
     """Set changeset of the valid load against the canon (schemas checked first)."""
+    check_delivered(spark, root)
     new = valid_load(spark, root)
     canon = load_canon(spark, root)
-    check_delivered(spark, root)
     return changeset(new, canon, DATA)
 
 
@@ -111,10 +111,11 @@ def diff_store(
 ) -> DataFrame:
     """Lay a changeset out like the data into the diff store; returns its manifest.
 
-    Inside a cell, changes follow the data order, then the action.
+    Inside a cell, changes follow the data order, then the action. Changes
+    without a place (a deleted canon row may have none) are set aside and counted.
     """
     layout = space_first(cap=cap)
-    hashed = with_row_hash(all_valid(changes, layout, "the changeset"), DATA)
+    hashed = with_row_hash(set_aside(changes, layout, f"{work}/set_aside"), DATA)
     schema = T.StructType([hashed.schema[c] for c in [*DATA, "row_hash", "action"]])
     store = ChunkStore(f"{work}/diffs", EPA_AQS.name, layout, stamp)
     from tessera.operators.layout import laid_out
@@ -144,9 +145,9 @@ def diff_aqs_against_canon(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_changeset_bag(spark: SparkSession, root: str) -> DataFrame:
     """Multiset changeset: changed repeat counts show as added or deleted copies."""
+    check_delivered(spark, root)
     new = valid_load(spark, root)
     canon = load_canon(spark, root)
-    check_delivered(spark, root)
     return bag_changeset(new, canon, DATA)
 
 
@@ -305,13 +306,7 @@ def edited_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_canon(spark: SparkSession, root: str) -> DataFrame:
-    """New canon from the old one and the changeset, rewriting only changed cells.
-
-    The canon is laid out space-first; cells the changeset touches are
-    rebuilt (old cell rows minus deletions plus additions) and written as the
-    new version's chunks, while untouched cells keep their files. The new
-    version's manifest lists both. Returns the new canon's distinct rows.
-    """
+    """New canon from the old one and the changeset, rewriting only changed cells; its distinct rows."""
     from tessera.plans.versioning import upsert_version
 
     return upsert_version(spark, root).rows

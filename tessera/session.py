@@ -35,6 +35,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

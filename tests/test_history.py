@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import cell_versions, diff_jobs, layout_jobs, version_jobs, versioning
+from tessera.plans import diff_jobs, layout_jobs, version_jobs, versioning
 from tessera.plans.loading import load_canon
 from tessera.session import new_work_dir, read_table
 from tessera.spec import AQS_DATA_COLUMNS as DATA
@@ -56,23 +56,28 @@ def test_history_holds_each_version(spark, small_root, versions):
 
 def test_replayed_versions_share_unchanged_cells(spark, small_root, versions):
     store = versioning.VersionStore(new_work_dir(spark, "test-history"))
-    got = {r["version"]: r for r in cell_versions.publish_version_history(spark, small_root, store).collect()}
+    got = {r["version"]: r for r in versioning.publish_version_history(spark, small_root, store).collect()}
+    cell = lambda rows: names(store.with_cell(spark.createDataFrame(rows, like)).where("month is not null"))
+    names = lambda df: {r[0] for r in df.select("cell").distinct().collect()}
+    like = load_canon(spark, small_root).schema
     before, parent = set(), None
     for v, rows in versions.items():
         r = got[v]
         assert (r["parent_version"], r["num_rows"]) == (parent, len(rows))
         assert (r["additions"], r["deletions"]) == (len(rows - before), len(before - rows))
+        assert set(rows_of(store.read(spark, v))) == rows
+        if parent:
+            changed = cell([x for x in rows ^ before if "NaN" not in x])
+            assert (r["cells_rewritten"], r["cells_kept"]) == (len(changed), len(cell([x for x in rows if "NaN" not in x]) - changed))
         before, parent = rows, v
-    cells = cell_versions.with_cell(load_canon(spark, small_root)).where("cell != ''").select("cell").distinct().count()
-    later = cell_versions.places(spark, store, parent)
-    assert later.where("cell != ''").count() == cells
-    assert later.select("location").distinct().count() > 1
+    files = store.cells(spark, parent).select(F.regexp_extract("path", "versions/([^/]+)", 1)).distinct()
+    assert files.count() > 1  # cells of earlier versions are still in use
     # Again, as after a stop: nothing is published twice.
     logged = store.log(spark).count()
-    again = cell_versions.publish_version_history(spark, small_root, store)
+    again = versioning.publish_version_history(spark, small_root, store)
     assert {r["version"]: r for r in again.collect()} == got and store.log(spark).count() == logged == len(versions)
     with pytest.raises(versioning.PublishError):
-        cell_versions.publish_cells(spark, store, load_canon(spark, small_root), parent, None)
+        store.publish(load_canon(spark, small_root), parent)
 
 
 def test_edited_values_pair_one_deletion_with_one_addition(spark, small_root):
@@ -105,7 +110,7 @@ def test_merge_reports_every_chunk(spark, small_root):
 
 
 def test_weather_is_published_and_reopened(spark, small_root):
-    store = versioning.VersionStore(new_work_dir(spark, "test-weather"), "noaa")
+    store = versioning.weather_store(new_work_dir(spark, "test-weather"))
     columns = list(GSOD_COLUMNS.values())
     changes = rows_of(versioning.publish_gsod_version(spark, small_root, "20300101-000000", store))
     load = read_table(spark, small_root, "gsod_daily").select(*[F.col(a).alias(b) for a, b in GSOD_COLUMNS.items()])
@@ -113,7 +118,7 @@ def test_weather_is_published_and_reopened(spark, small_root):
     load = rows_of(load.where("not isnan(latitude) and not isnan(longitude)"))
     canon = set(rows_of(read_table(spark, small_root, "gsod_canon").select(*columns)))
     assert Counter(changes) == Counter([(*r, 1) for r in set(load) - canon] + [(*r, 0) for r in canon - set(load)])
-    opened = versioning.read_logged_version(spark, store, "20300101-000000").select(*columns)
+    opened = store.read(spark, "20300101-000000").select(*columns)
     assert Counter(rows_of(opened)) == Counter(load)
 
 

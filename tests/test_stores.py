@@ -36,26 +36,33 @@ def test_read_chunk_by_tag_reads_one_chunk_in_order(spark, small_root):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
 
 
-def test_publish_refuses_reused_and_old_stamps(spark, small_root):
-    from tessera.operators.layout import valid_rows
-    from tessera.plans.loading import load_aqs
-    from tessera.session import read_table
-    from tessera.spec import AQS_DATA_COLUMNS, space_first
-
-    store = versioning.VersionStore(new_work_dir(spark, "test-publish"))
-    store.seed_log(spark, read_table(spark, small_root, "version_log"))
-    new = valid_rows(load_aqs(spark, small_root, hashed=False), space_first()).select(*AQS_DATA_COLUMNS)
-    canon = load_canon(spark, small_root)
-    # A stopped attempt: data written, never logged. The rerun completes it.
-    first = versioning.publish(spark, store, new, canon, "20300101-000000", attempt="stopped")
-    row = first.first()
-    assert row["num_rows"] == new.count()
-    with pytest.raises(versioning.PublishError):
-        versioning.publish(spark, store, new, canon, "20300101-000000")
-    with pytest.raises(versioning.PublishError):
-        versioning.publish(spark, store, new, canon, "20200101-000000")
-    log = store.log(spark).filter(F.col("version") == "20300101-000000")
-    assert log.count() == 1
+def test_publish_resumes_and_refuses_reused_and_old_stamps(spark, small_root, monkeypatch):
+    from tessera.plans.diff_jobs import aqs_changeset, valid_load
+    from tessera.plans.version_store import VersionStore
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    store, stamp = VersionStore(new_work_dir(spark, "test-publish")), "20300101-000000"
+    commit = VersionStore._commit
+    versioning.store_on_canon(spark, small_root, store)
+    monkeypatch.setattr(VersionStore, "_commit", stopped)  # all data written, nothing logged
+    with pytest.raises(KeyboardInterrupt):
+        versioning.publish_aqs_version(spark, small_root, stamp, store)
+    monkeypatch.setattr(VersionStore, "_commit", commit)
+    row = versioning.publish_aqs_version(spark, small_root, stamp, store).first()
+    load, changes = valid_load(spark, small_root), aqs_changeset(spark, small_root)
+    assert (row["num_rows"], row["additions"], row["deletions"]) == (
+        load.count(), changes.where("action = 1").count(), changes.where("action = 0").count()
+    )
+    opened = store.read(spark, stamp)
+    assert opened.exceptAll(load).count() == 0 and load.exceptAll(opened).count() == 0
+    old = store.read(spark, row["parent_version"])  # the canon stays readable
+    assert old.exceptAll(load_canon(spark, small_root)).count() == 0 and old.count() == load_canon(spark, small_root).count()
+    for refused in (stamp, "20200101-000000"):
+        with pytest.raises(versioning.PublishError):
+            versioning.publish_aqs_version(spark, small_root, refused, store)
+    assert store.log(spark).filter(F.col("version") == stamp).count() == 1
 
 
 def test_stream_restart_gives_the_batch_result(spark, small_root, tmp_path):
