@@ -16,17 +16,17 @@ SUMS = ("sum_0", "sum_1", "sum_2", "sum_3")
 _LOW = 0xFFFFFFFF
 
 
-def row_sums(columns: Sequence[str]) -> list[Column]:
-    """Aggregates over a group of rows, under the names ``SUMS``."""
+def row_digest(columns: Sequence[str], seed: int = 1) -> Column:
+    """A 64-bit hash of a whole row."""
     # Hashing passes over nulls, so where they stand is hashed as well.
     gaps = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(F.lit(seed), gaps, *[F.col(c) for c in columns])
+
+
+def row_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over a group of rows, under the names ``SUMS``."""
     parts = []
     for seed in (1, 2):
-        h = F.xxhash64(F.lit(seed), gaps, *[F.col(c) for c in columns])
+        h = row_digest(columns, seed)
         parts += [F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(_LOW))]
     return [F.sum(p).alias(name) for p, name in zip(parts, SUMS, strict=True)]
-
-
-def digest_text() -> Column:
-    """The digest that the columns ``SUMS`` make up, as hexadecimal text."""
-    return F.lower(F.concat_ws("-", *[F.hex(c) for c in SUMS]))

@@ -3,7 +3,7 @@
 All of these are mergeable sketches that Spark computes with partial
 aggregation: HyperLogLog++ (``approx_count_distinct``) for distinct counts,
 the Greenwald-Khanna summary (``percentile_approx``) for quantiles, and
-Bernoulli row samples with a fixed seed for ratios. Bloom filters give
+theta sketches for what two tables have in common. Bloom filters give
 per-chunk membership summaries.
 """
 
@@ -11,35 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def distinct_estimate(columns: Sequence[str], rsd: float = 0.01, df: DataFrame | None = None) -> Column:
-    """HyperLogLog++ estimate of distinct rows over ``columns`` (nulls equal).
+def changed_share(old: Column, new: Column) -> Column:
+    """Estimated share of distinct rows, of both sides together, that only one side holds.
 
-    A row is reduced to a 64-bit hash of its value first, so the sketch sees
-    one value per row. ``rsd`` is the target relative standard deviation.
+    ``old`` and ``new`` are theta sketches of row digests.
     """
-    return F.approx_count_distinct(row_digest(columns, df), rsd)
-
-
-def row_digest(columns: Sequence[str], df: DataFrame | None = None) -> Column:
-    """A 64-bit hash of the whole row; null fields hash as null consistently.
-
-    With ``df`` given, floating columns are normalised first (``x + 0.0``
-    turns -0.0 into 0.0), so rows equal as values get equal digests; Spark's
-    hash already maps every NaN to one value.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields} if df is not None else {}
-    cols = []
-    for c in columns:
-        if isinstance(types.get(c), (T.DoubleType, T.FloatType)):
-            cols.append(F.col(c) + F.lit(0.0))
-        else:
-            cols.append(F.col(c))
-    return F.xxhash64(*cols)
+    only = F.theta_sketch_estimate(F.theta_difference(old, new)) + F.theta_sketch_estimate(F.theta_difference(new, old))
+    return only / (F.theta_sketch_estimate(old) + F.theta_sketch_estimate(new))
 
 
 def quantile_estimate(col: str, qs: Sequence[float], accuracy: int = 10_000) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.approx import distinct_estimate, quantile_estimate, row_digest
+from tessera.functions.digest import row_digest
+from tessera.operators.approx import changed_share, quantile_estimate
 from tessera.operators.layout import cell_sizes, valid_rows, with_cells
 from tessera.plans.loading import load_aqs, load_canon
 from tessera.spec import AQS_DATA_COLUMNS, space_first
@@ -19,7 +20,7 @@ def approx_distinct_sites_per_cell(spark: SparkSession, root: str) -> DataFrame:
     lay = space_first()
     cells = with_cells(valid_rows(load_aqs(spark, root, hashed=False), lay), lay)
     return cells.groupBy("source", "lat_bucket", "lng_bucket", "month").agg(
-        F.approx_count_distinct(row_digest(["site_num", "latitude", "longitude"], cells), 0.01).alias("sites")
+        F.approx_count_distinct(row_digest(["site_num", "latitude", "longitude"]), 0.01).alias("sites")
     )
 
 
@@ -29,8 +30,8 @@ def approx_distinct_rows_by_source(spark: SparkSession, root: str) -> DataFrame:
     canon = load_canon(spark, root)
     both = load.withColumn("_side", F.lit("load")).unionByName(canon.withColumn("_side", F.lit("canon")))
     est = both.groupBy("source").agg(
-        F.approx_count_distinct(F.when(F.col("_side") == "load", row_digest(DATA, both)), 0.005).alias("load_rows"),
-        F.approx_count_distinct(F.when(F.col("_side") == "canon", row_digest(DATA, both)), 0.005).alias("canon_rows"),
+        F.approx_count_distinct(F.when(F.col("_side") == "load", row_digest(DATA)), 0.005).alias("load_rows"),
+        F.approx_count_distinct(F.when(F.col("_side") == "canon", row_digest(DATA)), 0.005).alias("canon_rows"),
     )
     return est
 
@@ -51,31 +52,20 @@ def approx_cell_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_changed_fraction(
-    spark: SparkSession, root: str, fraction: float = 1.0, seed: int = 17
-) -> DataFrame:
-    """Estimated changed share per source from 64-bit row digests.
+def approx_changed_fraction(spark: SparkSession, root: str, log_entries: int = 18) -> DataFrame:
+    """Estimated share of rows that changed between canon and load, per source.
 
-    Only (source, digest) pairs are shuffled, never whole rows. With the
-    default ``fraction`` of 1.0 every distinct row takes part and the only
-    error is a digest collision; a smaller fraction samples both sides.
-
-    Both sides are sampled by the same hash rule (a row is in the sample
-    when its 64-bit digest falls in the lowest ``fraction`` of the range),
-    so a row kept on one side is kept on the other: the sample diff is an
-    exact diff of a uniform subset of distinct rows, and the ratio of
-    changed to total sampled rows estimates the changed fraction.
+    Each side becomes one theta sketch per source, merged from the tasks'; no
+    row is shuffled. A sketch keeps 2 ** ``log_entries`` digests at most (2 MB by
+    default), which leaves an error of about a hundredth where a twentieth
+    of the rows changed. Up to that many distinct rows the share is exact.
     """
     load = valid_rows(load_aqs(spark, root, hashed=False), space_first()).select(*DATA)
-    canon = load_canon(spark, root)
-    digest = row_digest(DATA, canon)
-    keep = (F.abs(F.xxhash64(digest, F.lit(seed))) % F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
-    a = load.select("source", digest.alias("d")).filter(keep).withColumn("_new", F.lit(1)).withColumn("_old", F.lit(0))
-    b = canon.select("source", digest.alias("d")).filter(keep).withColumn("_new", F.lit(0)).withColumn("_old", F.lit(1))
-    per_row = a.unionByName(b).groupBy("source", "d").agg(F.max("_new").alias("n"), F.max("_old").alias("o"))
-    return per_row.groupBy("source").agg(
-        (
-            F.sum((F.col("n") != F.col("o")).cast("double"))
-            / (F.sum("n") + F.sum("o"))
-        ).alias("changed_fraction")
-    )
+    sketch = F.theta_sketch_agg(row_digest(DATA), log_entries)
+    sides = [
+        df.groupBy("source").agg(sketch.alias(name)) for df, name in ((load_canon(spark, root), "old"), (load, "new"))
+    ]
+    none = F.lit(None).cast("binary")
+    both = sides[0].withColumn("new", none).unionByName(sides[1].withColumn("old", none))
+    both = both.groupBy("source").agg(*[F.theta_union_agg(c, log_entries).alias(c) for c in ("old", "new")])
+    return both.select("source", changed_share(F.col("old"), F.col("new")).alias("changed_fraction"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +60,8 @@ def ingest_aqs_csv(spark: SparkSession, folders: Mapping[str, str], work: str |
     """Load folders of the publisher's CSV files, one per source, into one typed table.
 
     ``folders`` maps a source name to its folder. Columns are found by header
-    name. The table is written to ``work/loaded``, its row counts per source
-    beside it.
+    name. The table is written to ``work/loaded``, and the rows of each source,
+    counted while they are written, to ``work/row_counts``.
     """
     work = work or new_work_dir(spark, "ingest-csv")
     fields = {AQS_CSV_HEADERS[raw]: T.StructField(name, AQS_RAW_SCHEMA[raw].dataType) for raw, name in AQS_COLUMNS.items()}
@@ -69,10 +69,11 @@ def ingest_aqs_csv(spark: SparkSession, folders: Mapping[str, str], work: str |
         scan_csv_by_header(spark, folder, fields).select(F.lit(source).alias("source"), *AQS_COLUMNS.values())
         for source, folder in folders.items()
     ]
-    reduce(DataFrame.unionByName, frames).write.parquet(f"{work}/loaded")
-    loaded = spark.read.parquet(f"{work}/loaded")
-    record_counts(loaded, work)
-    return loaded
+    seen = Observation()
+    counts = [F.count_if(F.col("source") == source).alias(source) for source in folders]
+    reduce(DataFrame.unionByName, frames).observe(seen, *counts).write.parquet(f"{work}/loaded")
+    spark.createDataFrame(list(seen.get.items()), "source string, rows bigint").write.parquet(f"{work}/row_counts")
+    return spark.read.parquet(f"{work}/loaded")
 
 
 def ingest_gsod(spark: SparkSession, root: str) -> DataFrame:
