@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 VOCABULARY_SIZE = 49_408
+SPECIAL = ("<|startoftext|>", "<|endoftext|>")
 
 # Words a worker keeps; the cache starts afresh beyond it (memory only, the
 # ids are the same with any size).
@@ -97,10 +99,13 @@ class WordEncoder:
         at = np.repeat(start - (ends - length), length) + np.arange(ends[-1])
         return self._pool[at], np.concatenate([[0], ends])[stops]
 
-    def word_sizes(self, codes: np.ndarray, words: list[str]) -> np.ndarray:
-        """Ids of each word, for words that ``encode_words`` has just encoded."""
-        n = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-        return self._length[n][codes] if len(codes) else np.zeros(0, np.int64)
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """For each id, whether what follows starts afresh: the last ids of words, and special tokens."""
+        out = np.ones(VOCABULARY_SIZE, bool)
+        for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            out[i] = token.endswith("</w>") or token in SPECIAL
+        return out
 
     def _learn(self, new: list[str]) -> None:
         if not new:
@@ -145,11 +150,9 @@ class WordEncoder:
                 at = i
         return out
 
-    @property
+    @cached_property
     def _word_ends(self) -> set[int]:
-        if not hasattr(self, "_ends"):
-            self._ends = {i for t, i in self._tokenizer.get_vocab().items() if t.endswith("</w>")}
-        return self._ends
+        return {i for t, i in self._tokenizer.get_vocab().items() if t.endswith("</w>")}
 
 
 def printable_bytes() -> dict[str, int]:

@@ -8,12 +8,13 @@ import collections
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessera.llm import cotraining, decontamination, kdtree, lines, packing, quality_rules, scoring, simhash, toxicity, warc
+from tessera.llm import attention, cotraining, decontamination, kdtree, lines, packing, quality_rules, scoring, simhash, toxicity, warc
 from tessera.llm.bin_completion import lower_bound, pack
-from tessera.llm.subwords import encoder, tokenizer_path
+from tessera.llm.subwords import VOCABULARY_SIZE, encoder, tokenizer_path
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id int, row string, score string"
@@ -162,6 +163,27 @@ def test_baseline_score_and_model(spark, texts, monkeypatch):
         assert (g.n_tokens, g.n_known) == (n, known) and abs(g.base_score - base) < 1e-6 and g.score < 0
 
 
+def test_chances_of_all_next_ids_sum_to_one(texts):
+    code = encoder(tokenizer_path())
+    ids, stops = code.encode(pa.array([t for t in texts if t][:30] + ["of the end. of it's"]))
+    uses = np.bincount(ids, minlength=VOCABULARY_SIZE).astype(float)
+    counts = attention.Counts.of(uses)
+    r = np.random.default_rng(1)
+    counts.learn(r.random((attention.COLUMNS + 1, attention.COLUMNS)) ** 8)
+    inputs = scoring._inputs(ids, stops, code.closing, counts)
+    model = attention.Attention.start(counts, attention.neighbours(inputs[0], inputs[2], VOCABULARY_SIZE))
+    attention.train(model, *inputs)
+    every = np.arange(VOCABULARY_SIZE)
+    for lead in {attention.START, *inputs[1][-5:].tolist()}:
+        says = np.repeat(r.normal(0, 1, (1, attention.VALUES)).astype(np.float32), len(every), 0)
+        assert abs(np.exp(model.weigh(says, np.full(len(every), lead), every).astype(float)).sum() - 1) < 1e-3
+    # Whatever comes next, the same column leads to it.
+    for new in (5, 270, scoring.END_ID):
+        changed = ids.copy()
+        changed[-1] = new
+        assert scoring._inputs(changed, stops, code.closing, counts)[1][:-1].tolist() == inputs[1][:-1].tolist()
+
+
 def test_score_follows_single_words_far_back(spark):
     pairs = [(a, b) for a in ("alpha", "gamma") for b in ("alpha", "gamma")]
     told = [f"{w} {'of ' * 40}{w}" for w in ("alpha", "gamma")] * 1500
@@ -201,3 +223,27 @@ def test_classifiers_on_held_out_labels(spark, label, run):
     answer = "predicted = 1" if label == "toxic" else "kept"
     right = found.where(f"({answer}) = ({label} = 1)").count() / found.count()
     assert right > 0.95
+
+
+def test_few_labels_tell_nothing(spark, texts):
+    labels = spark.createDataFrame([(i, 1) for i in range(5)], "doc_id long, quality int")
+    for df in (table(spark, texts), table(spark, [])):
+        got = cotraining.classify_quality(df, labels)
+        assert got.count() == df.count() == got.where("score = 0.5 and metadata_score = 0.5").count()
+
+
+def test_the_surest_of_all_documents_are_exchanged(spark):
+    """Made-up features: the first one decides, and many documents tie."""
+    r = np.random.default_rng(5)
+    x = np.zeros((900, cotraining.TEXT_FEATURES), np.float16)
+    x[:, 0] = np.concatenate([r.permutation(np.arange(-300, 300)) / 64, np.full(300, 5.0)])
+    rows = [(i, v.tobytes(), "a" if i % 2 else "b") for i, v in enumerate(x)]
+    seen = spark.createDataFrame(rows, "id int, seen binary, m0 string").repartition(5)
+    by_text = cotraining.View(np.eye(1, cotraining.TEXT_FEATURES)[0], 0.0)
+    unsure = cotraining.View(np.zeros(256), 0.1)
+    for_text, for_metadata = cotraining._search(seen, ["m0"])([by_text, unsure], 200, 0.5)
+    assert len(for_text[0]) == 0  # the metadata is sure of nothing
+    assert (for_metadata[1] == 0).sum() == 100  # no ties among the bad
+    assert 60 < (for_metadata[1] == 1).sum() < 140  # drawn from the 300 that tie
+    few, _ = cotraining._lowest({5: 2, 3: 4}, 100)
+    assert few == 3
