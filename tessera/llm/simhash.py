@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tessera.llm.common import others, runs, staged, text_slices, this_task
+from tessera.llm.common import others, runs, staged, text_slices, this_task, with_groups
 from tessera.llm.components import components
 from tessera.session import read_table, shuffle_partitions
 
@@ -87,9 +87,9 @@ def near_duplicates(
     like others.
     """
     marked = _marked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle_words, keep_text=False)
-    rooted = _rooted(marked, max_bits)
-    names = rooted.groupBy("root").agg(F.min("id").alias("group"))
-    return rooted.join(names, "root").select("id", "fingerprint", "group")
+    rooted = staged(_rooted(marked, max_bits), "rooted-fingerprints")
+    names = staged(rooted.groupBy("root").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("size")), "group-names")
+    return with_groups(rooted, names, "root", "size").select("id", "fingerprint", "group")
 
 
 def distinct_documents(
