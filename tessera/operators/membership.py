@@ -18,15 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_size(expected_keys: int, fp_rate: float = 0.01) -> tuple[int, int]:
-    """Bits (a multiple of 64) and hash count for a target false-positive rate."""
-    n = max(expected_keys, 1)
-    m = max(64, int(math.ceil(-n * math.log(fp_rate) / (math.log(2) ** 2))))
-    m = ((m + 63) // 64) * 64
-    k = max(1, round(m / n * math.log(2)))
-    return m, k
-
-
 def key_bits(key: Sequence[Column], m: Column | int, k: int) -> Column:
     """Array of the ``k`` bit positions (0..m-1) of a key."""
     h1 = F.xxhash64(*key)

@@ -11,8 +11,8 @@ from tessera.operators.diff import apply_changeset, bag_changeset, changeset
 from tessera.operators.ingest import project_rename, with_row_hash
 from tessera.operators.joins import join_checked
 from tessera.operators.layout import set_aside, valid_rows
-from tessera.plans.chunk_store import ChunkStore, build_chunk_store
-from tessera.plans.layout_jobs import AQS_CELL, build_aqs_store
+from tessera.plans.chunk_store import ChunkStore
+from tessera.plans.layout_jobs import AQS_CELL
 from tessera.plans.loading import (
     default_stamp,
     latest_committed_stamp,

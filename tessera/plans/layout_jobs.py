@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.layout import (
-    LABEL_COLUMNS,
-    cell_columns,
-    cell_sizes,
     laid_out,
     set_aside,
     valid_rows,
@@ -31,12 +28,11 @@ from tessera.plans.chunk_store import (
     stored_files,
 )
 from tessera.plans.loading import default_stamp, load_aqs, load_canon, load_gsod
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, path_exists
 from tessera.spec import (
     AQS_DATA_COLUMNS,
     DEFAULT_CHUNK_CAP,
     EPA_AQS,
-    GSOD,
     GSOD_DATA_COLUMNS,
     NOAA,
     Layout,
@@ -212,7 +208,7 @@ def run_dataset_specs(
         for layout in dataset.sources[0].layouts:
             layout = layout.with_cap(cap)
             done = f"{work}/_done/{dataset.name}/{layout.name}/version={stamp}"
-            if _exists(spark, f"{done}/_SUCCESS"):
+            if path_exists(spark, f"{done}/_SUCCESS"):
                 manifest_path = spark.read.parquet(done).first()["manifest"]
                 m = spark.read.parquet(manifest_path)
             else:
@@ -241,12 +237,6 @@ def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def chunk_row_positions(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
     """Every valid air-quality row with its space-first cell, part and position.
 
