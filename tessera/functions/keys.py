@@ -7,7 +7,7 @@ zero. Longitude buckets are whole degrees; dates bucket by day or by month.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,34 @@ def bucket_year_month(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def bucket_year(c: Column) -> Column:
+    """Year grain as ``yyyy`` text."""
+    return F.date_format(c, "yyyy")
+
+
+def as_is(c: Column) -> Column:
+    """Every value is a cell of its own."""
+    return c
+
+
+def ranges_meet(bounds: Mapping[str, tuple]) -> Column:
+    """Whether the key ranges ``min_<key>`` to ``max_<key>`` overlap ``bounds`` (key -> lowest and highest, inclusive)."""
+    meets = F.lit(True)
+    for key, (low, high) in bounds.items():
+        meets = meets & (F.col(f"max_{key}") >= F.lit(low)) & (F.col(f"min_{key}") <= F.lit(high))
+    return meets
+
+
+def keys_inside(bounds: Mapping[str, tuple]) -> Column:
+    """Whether a row's keys all lie in ``bounds``; NaN coordinates never do."""
+    inside = F.lit(True)
+    for key, (low, high) in bounds.items():
+        inside = inside & F.col(key).between(F.lit(low), F.lit(high))
+        if key in ("latitude", "longitude"):
+            inside = inside & ~F.isnan(key)
+    return inside
+
+
 def has_valid_keys(keys: Sequence[str], double_keys: Sequence[str] = ()) -> Column:
     """True when every key is non-null and no floating key is NaN."""
     cond = F.lit(True)

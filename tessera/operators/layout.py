@@ -21,9 +21,6 @@ from tessera.functions.keys import has_valid_keys
 from tessera.operators.ordering import positioned
 from tessera.spec import Layout
 
-# Raw keys every chunk label carries, in label order.
-LABEL_COLUMNS = ("latitude", "longitude", "date")
-
 
 def valid_rows(df: DataFrame, layout: Layout) -> DataFrame:
     """Rows whose layout keys are all present (and not NaN)."""
@@ -57,8 +54,8 @@ def with_cells(df: DataFrame, layout: Layout) -> DataFrame:
 
 
 def cell_columns(layout: Layout, group_cols: Sequence[str] = ()) -> list[str]:
-    """Cell columns in a fixed order: group columns, then space, then time."""
-    ordered = sorted(layout.bucketed, key=lambda k: LABEL_COLUMNS.index(k.label) if k.label in LABEL_COLUMNS else 99)
+    """Cell columns in a fixed order: group columns, then the keys as the labels have them."""
+    ordered = sorted(layout.bucketed, key=lambda k: layout.label_columns.index(k.label) if k.label in layout.label_columns else 99)
     return [*group_cols, *[k.cell_column for k in ordered]]
 
 
@@ -90,7 +87,7 @@ def laid_out(
         )
 
 
-def label(columns: Sequence[str] = LABEL_COLUMNS) -> Column:
+def label(columns: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
@@ -98,7 +95,6 @@ def chunk_summaries(
     rows: DataFrame,
     layout: Layout,
     group_cols: Sequence[str] = ("source",),
-    label_columns: Sequence[str] = LABEL_COLUMNS,
 ) -> DataFrame:
     """One row per chunk: ``num_rows``, ``first_label`` and ``last_label``.
 
@@ -106,7 +102,7 @@ def chunk_summaries(
     aggregation is partial on the map side, so a large chunk costs no more
     than a small one in any single task.
     """
-    lab = label(label_columns)
+    lab = label(layout.label_columns)
     return rows.groupBy(*cell_columns(layout, group_cols), "part").agg(
         F.count(F.lit(1)).alias("num_rows"),
         F.min_by(lab, F.col("position")).alias("first_label"),

@@ -22,6 +22,8 @@ def _cell_text(layout: Layout) -> list[Column]:
         c = F.col(k.cell_column)
         if k.cell_column == "lat_bucket":
             text = c.cast("decimal(6,1)").cast("string")
+        elif k.cell_column == k.column:  # free text may hold the separator
+            text = F.regexp_replace(c.cast("string"), r"([\\|])", r"\\$1")
         else:
             text = c.cast("string")
         parts.append(F.concat(F.lit(f"{k.label}:"), text))

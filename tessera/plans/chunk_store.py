@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.joins import join_checked
-from tessera.operators.layout import LABEL_COLUMNS, cell_columns, label, laid_out
+from tessera.operators.layout import cell_columns, label, laid_out
 from tessera.operators.tags import chunk_id, chunk_tag
 from tessera.session import shuffle_partitions
 from tessera.spec import Layout
@@ -80,9 +80,9 @@ def write_chunks(
         writer.options(**CSV_WRITE_OPTIONS).csv(store.data_path)
     else:
         writer.parquet(store.data_path)
-    lab = label()
+    lab = label(layout.label_columns)
     ranges = []
-    for c in LABEL_COLUMNS:
+    for c in layout.label_columns:
         ranges += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     return rows.groupBy(*cell_columns(layout, group_cols), "part", "chunk").agg(
         F.count(F.lit(1)).alias("num_rows"),
@@ -118,9 +118,9 @@ def read_chunks(
     return df
 
 
-def file_summaries(stored: DataFrame, group_cols: Sequence[str] = ("source",)) -> DataFrame:
+def file_summaries(stored: DataFrame, label_columns: Sequence[str], group_cols: Sequence[str] = ("source",)) -> DataFrame:
     """Per stored file: row count and first/last label in stored row order."""
-    lab = label()
+    lab = label(label_columns)
     idx = F.col("_metadata.row_index")
     # The file's path below the version folder: <group=..>/chunk=<id>/<file>.
     rel = F.substring_index(F.col("_metadata.file_path"), "/", -(len(group_cols) + 2))
@@ -195,7 +195,8 @@ def stored_files(
     Only the label columns and file metadata are read.
     """
     stored = read_chunks(spark, store, store_schema(data_schema, group_cols))
-    return file_summaries(stored.select(*group_cols, "chunk", *LABEL_COLUMNS, "_metadata"), group_cols)
+    labels = [c for c in store.layout.label_columns if c not in group_cols]
+    return file_summaries(stored.select(*group_cols, "chunk", *labels, "_metadata"), store.layout.label_columns, group_cols)
 
 
 def read_chunk_folder(
@@ -222,7 +223,7 @@ def nested_manifest(manifest: DataFrame, tables: dict[str, list[str]] | None = N
     bounded by the cells of one month, however large the store grows; the
     flat manifest stays the authoritative, queryable table.
     """
-    label_cols = F.array(*[F.lit(c) for c in LABEL_COLUMNS])
+    label_cols = F.array(*[F.lit(c) for c in manifest.schema["first_label"].dataType.names])
     chunk = F.struct(
         "lat_bucket", "lng_bucket", "part", "chunk", "location", "tag",
         "num_rows", "first_label", "last_label",

@@ -7,6 +7,8 @@ DataFrame read back from what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ from tessera.spec import (
     GSOD_DATA_COLUMNS,
     NOAA,
     Layout,
+    by_columns,
     by_day,
     space_first,
     time_first,
@@ -44,6 +47,7 @@ from tessera.spec import (
 CHUNK_COLUMNS = ["part", "num_rows", "first_label", "last_label"]
 AQS_CELL = ["source", "lat_bucket", "lng_bucket", "month"]
 GSOD_CELL = ["lat_bucket", "lng_bucket", "month"]
+PLACE_KEYS = ("state_name", "county_name", "site_num", "date")
 
 
 def aqs_store_schema(df: DataFrame) -> T.StructType:
@@ -151,6 +155,21 @@ def chunk_canon_by_day(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_
     return manifest.select("source", F.col("day").alias("date"), *CHUNK_COLUMNS)
 
 
+def chunk_aqs_by_place(
+    spark: SparkSession, root: str, keys: Sequence[str] = PLACE_KEYS, cap: int = DEFAULT_CHUNK_CAP
+) -> DataFrame:
+    """Air-quality chunks by state, county, site and year, or by any other columns: one row per chunk.
+
+    Rows without coordinates have a place here. Those that lack one of ``keys``
+    are set aside and counted next to the store.
+    """
+    layout, work = by_columns(keys, cap=cap), new_work_dir(spark, "by-place")
+    placed = set_aside(load_aqs(spark, root), layout, f"{work}/set_aside")
+    manifest = build_aqs_store(spark, root, layout, work=work, df=placed)[2]
+    days = [F.col(f"{end}_label.date").alias(f"{end}_date") for end in ("first", "last")]
+    return manifest.select("source", *layout.cell_columns, "part", "num_rows", *days)
+
+
 def multi_layout_aqs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CAP) -> DataFrame:
     """Both air-quality layouts from one read of the sources.
 

@@ -12,14 +12,14 @@ pollutants) are built from one definition with :meth:`SourceSpec.sharing`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tessera.functions.flags import WEATHER_FLAGS, decode_flags
-from tessera.functions.keys import bucket_day, bucket_latitude, bucket_longitude, bucket_year_month
+from tessera.functions.keys import as_is, bucket_day, bucket_latitude, bucket_longitude, bucket_year, bucket_year_month
 
 DEFAULT_CHUNK_CAP = 250_000
 
@@ -47,6 +47,8 @@ class Layout:
     keys: tuple[LayoutKey, ...]
     descending: bool = True
     max_chunk_length: int = DEFAULT_CHUNK_CAP
+    # What the manifest tells of a chunk's first and last row.
+    label_columns: tuple[str, ...] = ("latitude", "longitude", "date")
 
     @property
     def key_columns(self) -> list[str]:
@@ -130,6 +132,13 @@ def by_day(date_column: str = "date", cap: int = DEFAULT_CHUNK_CAP) -> Layout:
     return Layout("yyyy_mm_dd", (day, LayoutKey("latitude"), LayoutKey("longitude")), False, cap)
 
 
+def by_columns(columns: Sequence[str], date_column: str = "date", cap: int = DEFAULT_CHUNK_CAP) -> Layout:
+    """One cell per year and value of any other columns, latest rows first."""
+    keys = tuple(LayoutKey(c, "year", bucket_year) if c == date_column else LayoutKey(c, c, as_is) for c in columns)
+    name = "_".join("yyyy" if c == date_column else c for c in columns)
+    return Layout(name, keys, True, cap, tuple(dict.fromkeys([*columns, date_column])))
+
+
 # Raw daily air-quality summary, one table per pollutant, in delivery order.
 AQS_RAW_SCHEMA = T.StructType(
     [

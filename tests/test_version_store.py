@@ -109,7 +109,9 @@ def test_ranges_open_few_files(spark, canon):
     row = canon.where("not isnan(latitude)").orderBy("latitude").first()
     near = {"latitude": (row["latitude"], row["latitude"]), "date": (row["date"], row["date"])}
     found = store.read_range(spark, "20300101-000000", near)
-    assert len(found.inputFiles()) < len(store.read(spark, "20300101-000000").inputFiles())
+    # The manifest's own files, which choose the cells, are not counted.
+    opened, every = ({f for f in df.inputFiles() if "/rows/" in f} for df in (found, store.read(spark, "20300101-000000")))
+    assert opened < every
     assert Counter(rows_of(found)) == Counter(rows_of(canon.where((F.col("latitude") == row["latitude"]) & (F.col("date") == row["date"]))))
 
 
