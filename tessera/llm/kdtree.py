@@ -52,7 +52,7 @@ def shard_documents(
     """The shard and the place in it of every document.
 
     Give the number of ``shards`` (up to a few thousand) or the
-    ``target_bytes`` of one. Returns ``id``, ``size`` (UTF-8 bytes and one),
+    ``target_bytes`` of one. Ids may be numbers or text. Returns ``id``, ``size`` (UTF-8 bytes and one),
     ``text_crc32``, ``shard`` and ``slot``, gapless from 0 in each shard.
 
     Documents of equal text take the smallest metadata among them and stay in
@@ -62,13 +62,16 @@ def shard_documents(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     coordinate = [_coordinate(docs, c).alias(f"x{i}") for i, c in enumerate(dimensions)]
+    numeric = isinstance(docs.schema[id_col].dataType, NumericType)
+    number = F.col(id_col).cast("long") if numeric else F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 1)
+    number = F.when(F.col(id_col).isNotNull(), number)
     rows = staged(
         docs.select(
             F.col(id_col).alias("id"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.shiftrightunsigned(F.xxhash64(text), 1).alias("x_text"),
-            F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("x_id"),
+            F.coalesce(number, F.lit(-1)).alias("x_id"),
             *coordinate,
         ),
         "document-sizes",
@@ -87,18 +90,19 @@ def shard_documents(
         if not target_bytes:
             raise ValueError("give shards or target_bytes")
         shards = max(1, -(-total // target_bytes))
-    leaf = F.lit(0)
     open_ = [_Node(0, shards)] if total else []
     span: dict[str, int] = {}
+    cuts: list[DataFrame] = []  # a table per level of the tree
     while open_ := [n for n in open_ if n.shards > 1]:
-        placed = rows.withColumn("node", leaf)
+        placed = _placed(rows, cuts, names)
         _choose(placed, open_, names, span)
         while searching := [n for n in open_ if n.cut is None]:
             _narrow(placed, searching, names, TOLERANCE * total / shards)
-        leaf = _leaf(open_, leaf, names)
+        found = [(n.first, n.dim, *n.cut, n.first + n.shards // 2) for n in open_]
+        cuts.append(docs.sparkSession.createDataFrame(found, "node int, dim int, cut0 long, cut1 long, cut2 long, right int"))
         halves = [(n.first, n.shards // 2, n.shards - n.shards // 2) for n in open_]
         open_ = [_Node(a, k) for f, x, y in halves for a, k in ((f, x), (f + x, y))]
-    return _slots(rows.withColumn("shard", leaf))
+    return _slots(_placed(rows, cuts, names).withColumnRenamed("node", "shard"))
 
 
 def _coordinate(docs: DataFrame, column: str) -> Column:
@@ -126,16 +130,23 @@ def _choose(placed: DataFrame, nodes: list[_Node], names: list[str], span: dict[
         n.ranges = [(r[f"min_{x}"], r[f"max_{x}"]) for x in (names[n.dim], "x_text", "x_id")]
 
 
-def _by_node(nodes: list[_Node], value, otherwise: Column) -> Column:
-    """``value(node)`` for the rows of each node."""
-    out = otherwise
-    for n in nodes:
-        out = F.when(F.col("node") == n.first, value(n)).otherwise(out)
-    return out
+def _key(names: list[str]) -> list[Column]:
+    """What a node's rows are sorted by: its dimension ``dim``, then text and id."""
+    return [F.get(F.array(*names), F.col("dim")), F.col("x_text"), F.col("x_id")]
+
 
+def _placed(rows: DataFrame, cuts: list[DataFrame], names: list[str]) -> DataFrame:
+    """``rows`` with their ``node``, going down the tree: a row after the cut moves to the right half.
 
-def _key(n: _Node, names: list[str]) -> list[Column]:
-    return [F.col(names[n.dim]), F.col("x_text"), F.col("x_id")]
+    A level's cuts are a table of at most one row per shard, which is broadcast.
+    """
+    out = rows.withColumn("node", F.lit(0))
+    (a, b, c), (x, y, z) = _key(names), map(F.col, ("cut0", "cut1", "cut2"))
+    after = (a > x) | ((a == x) & ((b > y) | ((b == y) & (c > z))))
+    for level in cuts:
+        node = F.when(after, F.col("right")).otherwise(F.col("node")).alias("node")
+        out = out.join(F.broadcast(level), "node", "left").select(*rows.columns, node)
+    return out
 
 
 def _narrow(placed: DataFrame, nodes: list[_Node], names: list[str], tolerance: float) -> None:
@@ -149,17 +160,16 @@ def _narrow(placed: DataFrame, nodes: list[_Node], names: list[str], tolerance:
         low, high = n.ranges[part(n)]
         return (high - low) // RANGES + 1
 
-    def inside(n: _Node) -> Column:
-        i, key = part(n), _key(n, names)
-        low, high = n.ranges[i]
-        same = F.lit(True)
-        for j in range(i):
-            same = same & (key[j] == n.ranges[j][0])
-        past = key[i] - F.lit(low)
-        return F.when(same & key[i].between(low, high), F.call_function("div", past, F.lit(width(n))))
-
-    at = _by_node(nodes, inside, F.lit(None)).cast("long")
-    sums = placed.withColumn("at", at).where("at is not null").groupBy("node", "at").agg(F.sum("size").alias("bytes"))
+    searched = placed.sparkSession.createDataFrame(
+        [(n.first, n.dim, part(n), n.ranges[0][0], n.ranges[1][0], *n.ranges[part(n)], width(n)) for n in nodes],
+        "node int, dim int, part int, is0 long, is1 long, low long, high long, width long",
+    )
+    key = _key(names)
+    value = F.get(F.array(*key), F.col("part"))
+    same = ((F.col("part") < 1) | (key[0] == F.col("is0"))) & ((F.col("part") < 2) | (key[1] == F.col("is1")))
+    inside = placed.join(F.broadcast(searched), "node").where(same & value.between(F.col("low"), F.col("high")))
+    at = F.call_function("div", value - F.col("low"), F.col("width")).alias("at")
+    sums = inside.select("node", at, "size").groupBy("node", "at").agg(F.sum("size").alias("bytes"))
     found: dict[int, list[tuple[int, int]]] = {n.first: [] for n in nodes}
     for r in sums.collect():
         found[r["node"]].append((r["at"], r["bytes"]))
@@ -183,20 +193,6 @@ def _narrow(placed: DataFrame, nodes: list[_Node], names: list[str], tolerance:
             n.cut = tuple(end)
 
 
-def _leaf(nodes: list[_Node], leaf: Column, names: list[str]) -> Column:
-    """The node of every row after the cuts: a row after the cut moves to the right half."""
-
-    def side(n: _Node) -> Column:
-        (a, b, c), (x, y, z) = _key(n, names), n.cut
-        right = (a > x) | ((a == x) & ((b > y) | ((b == y) & (c > z))))
-        return F.when(right, n.first + n.shards // 2).otherwise(n.first)
-
-    out = leaf
-    for n in nodes:
-        out = F.when(leaf == n.first, side(n)).otherwise(out)
-    return out
-
-
 def _slots(sharded: DataFrame) -> DataFrame:
     """Number the rows of each shard without gaps."""
     columns = ["id", "size", "text_crc32", "shard"]

@@ -11,6 +11,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import attention, cotraining, decontamination, kdtree, lines, packing, quality_rules, scoring, simhash, toxicity, warc
 from tessera.llm.bin_completion import lower_bound, pack
@@ -153,6 +155,57 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert kdtree.shard_documents(table(spark, []), shards=8).count() == 0
 
 
+def plain_shards(rows, shards):
+    """A k-d tree over (size, coordinates, text, id) in lists, cut at the row nearest to the median."""
+    low = {}
+    for _, x, text, _ in rows:
+        low[text] = tuple(map(min, low.get(text, x), x))
+    rows = [(size, low[text], text, i) for size, x, text, i in rows]
+    width = lambda held: [max(v) - min(v) for v in zip(*(x for _, x, _, _ in held), strict=True)]
+    span, out = width(rows), {}
+
+    def split(held, first, n):
+        if n == 1 or not held:
+            out.update({i: first for *_, i in held})
+            return
+        shares = [w / max(1, s) for w, s in zip(width(held), span, strict=True)]
+        dim = shares.index(max(shares))
+        held = sorted(held, key=lambda r: (r[1][dim], r[2], r[3]))
+        target, before, at = sum(r[0] for r in held) * (n // 2) / n, 0, 0
+        while before + held[at][0] < target:
+            before, at = before + held[at][0], at + 1
+        at += before + held[at][0] - target <= target - before
+        split(held[:at], first, n // 2)
+        split(held[at:], first + n // 2, n - n // 2)
+
+    split(rows, 0, shards)
+    return out
+
+
+@pytest.mark.parametrize("shards", [7, 1000])
+def test_shards_follow_a_plain_tree(spark, monkeypatch, shards):
+    monkeypatch.setattr(kdtree, "TOLERANCE", 0)
+    r = random.Random(5)
+    texts = ["w" * r.randint(0, 90) + str(i % 700) for i in range(1500)] + [None, "", "same", "same"]
+    df = table(spark, texts).withColumn("n_chars", F.col("n_chars") % 50)
+    head = lambda s: int.from_bytes(s.encode()[:7].ljust(7, b"\0"), "big")
+    rows = []
+    for x in df.collect():
+        text = (x.text or "").encode()
+        n = -(2**53) if x.n_chars is None else x.n_chars
+        rows.append((len(text) + 1, (n, head(x.source)), xxhash.xxh64_intdigest(text, 42) >> 1, x.doc_id))
+    got = kdtree.shard_documents(df, dimensions=("n_chars", "source"), shards=shards).collect()
+    assert {x.id: x.shard for x in got} == plain_shards(rows, shards)
+
+
+def test_shards_take_text_ids(spark):
+    df = table(spark, [f"text {i}" for i in range(60)] + ["same"] * 40).withColumn("doc_id", F.concat(F.lit("d-"), "doc_id"))
+    df = df.withColumn("doc_id", F.when(F.col("id") != 3, F.col("doc_id")))
+    got = kdtree.shard_documents(df, shards=4).collect()
+    assert collections.Counter(x.id for x in got) == collections.Counter(x.doc_id for x in df.collect())
+    assert {x.shard for x in got} == set(range(4))
+
+
 def test_baseline_score_and_model(spark, texts, monkeypatch):
     monkeypatch.setattr(scoring, "COMMON_WORDS", 5)
     df = table(spark, texts)
