@@ -102,14 +102,13 @@ def read_range(
     spark: SparkSession, store: ChunkStore, schema: T.StructType, tree: ManifestTree, bounds: Mapping[str, tuple]
 ) -> DataFrame:
     """Rows of a chunk store whose keys lie in ``bounds``, from the chunks that the tree finds."""
-    chunks = tree.chunks(spark, bounds)
-    places = [f"{store.data_path}/{r['location']}" for r in chunks.select("location").limit(NAMED + 1).collect()]
-    full = store_schema(schema)
-    if not places:
+    chunks, full = tree.chunks(spark, bounds), store_schema(schema)
+    named = [r["chunk"] for r in chunks.select("chunk").limit(NAMED + 1).collect()]
+    if not named:
         return spark.createDataFrame([], full)
-    if len(places) > NAMED:
+    if len(named) > NAMED:
         return read_chunks(spark, store, full, chunks).where(keys_inside(bounds))
-    return spark.read.schema(full).option("basePath", store.data_path).parquet(*places).where(keys_inside(bounds))
+    return read_chunks(spark, store, full).where(F.col("chunk").isin(named) & keys_inside(bounds))
 
 
 def index_canon_chunks(spark: SparkSession, root: str, fan: int = FAN) -> DataFrame:
