@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tessera.functions.flags import WEATHER_FLAGS, code_is_well_formed
 from tessera.functions.names import clean_name, sanitized_names
 from tessera.functions.text import legacy_hash, row_hash
-from tessera.operators.diff import duplicate_counts
+from tessera.operators.diff import duplicate_counts, possible_repeats
 from tessera.operators.layout import cell_sizes, invalid_rows, valid_key_flag
 from tessera.plans.loading import load_aqs, load_canon, load_gsod
 from tessera.session import new_work_dir, read_table
@@ -136,7 +136,8 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 def canon_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Canon rows stored more than once, with their copy count."""
-    return duplicate_counts(load_canon(spark, root), DATA)
+    path = f"{new_work_dir(spark, 'canon-duplicates')}/repeated_hashes"
+    return duplicate_counts(possible_repeats(load_canon(spark, root), DATA, path), DATA)
 
 
 def sanitize_columns(spark: SparkSession, root: str) -> DataFrame:

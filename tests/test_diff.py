@@ -1,4 +1,4 @@
-from tessera.operators.diff import apply_changeset, bag_changeset, changeset, replicate_rows
+from tessera.operators.diff import apply_changeset, bag_changeset, changeset, duplicate_counts, possible_repeats, replicate_rows
 
 COLS = ["k", "v"]
 
@@ -36,6 +36,16 @@ def test_replicate_rows_emits_exact_copies_in_batches(spark):
     assert {r["x"]: r["count"] for r in got} == {"a": 25, "b": 1, "c": 10}
 
 
+def test_only_repeated_rows_are_compared_in_full(spark, tmp_path):
+    nan = float("nan")
+    once = [(k, float(k)) for k in range(100)] + [(None, 1.0), (1, None)]
+    repeated = [(200, None), (200, None), (None, None), (None, None), (7, nan), (7, nan), (8, 0.0), (8, -0.0), (8, 0.0)]
+    kept = possible_repeats(_df(spark, once + repeated), COLS, str(tmp_path / "hashes"))
+    assert kept.count() == len(repeated)
+    copies = duplicate_counts(kept, COLS).collect()
+    assert sorted(str(tuple(r)) for r in copies) == ["(200, None, 2)", "(7, nan, 2)", "(8, 0.0, 3)", "(None, None, 2)"]
+
+
 def test_schema_drift_stops_the_diff(spark):
     import pytest
 
