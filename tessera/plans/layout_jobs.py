@@ -26,6 +26,7 @@ from tessera.plans.chunk_store import (
     build_chunk_store,
     chunked,
     described,
+    placed,
     read_chunk,
     read_chunks,
     read_manifest,
@@ -70,18 +71,17 @@ def build_aqs_store(
     version: str | None = None,
     stamp: str | None = None,
     df: DataFrame | None = None,
-    is_stored: bool = False,
 ) -> tuple[ChunkStore, T.StructType, DataFrame]:
     """Write one air-quality chunk store; returns (store, data schema, manifest).
 
-    ``df`` may hold the loaded rows; ``is_stored`` says that it reads them from a table.
+    ``df`` may hold the loaded rows.
     """
     stamp = stamp or default_stamp(spark, root)
     work = work or new_work_dir(spark, f"chunks-{layout.name}")
     df = df if df is not None else load_aqs(spark, root)
     store = ChunkStore(work, EPA_AQS.name, layout, version or stamp)
     schema = aqs_store_schema(df)
-    return store, schema, build_chunk_store(spark, df, store, schema, stamp, is_stored=is_stored)
+    return store, schema, build_chunk_store(spark, df, store, schema, stamp)
 
 
 def chunk_aqs(spark: SparkSession, root: str, layout: Layout, **kw) -> DataFrame:
@@ -204,7 +204,7 @@ def multi_layout_aqs(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK_CA
     out = []
     for layout in (space_first(cap=cap), time_first(cap=cap)):
         store = ChunkStore(work, EPA_AQS.name, layout, stamp)
-        m = build_chunk_store(spark, df, store, aqs_store_schema(df), stamp, is_stored=True)
+        m = build_chunk_store(spark, df, store, aqs_store_schema(df), stamp)
         out.append(m.select("layout", *AQS_CELL, *CHUNK_COLUMNS))
     return out[0].unionByName(out[1])
 
@@ -254,7 +254,7 @@ def run_dataset_specs(
                 if df is None:
                     df = staged(load(), f"{work}/_loaded/{dataset.name}/attempt={_attempt()}")
                 store = ChunkStore(f"{work}/attempt={_attempt()}", dataset.name, layout, stamp)
-                build_chunk_store(spark, df, store, schema_of(df), stamp, is_stored=True)
+                build_chunk_store(spark, df, store, schema_of(df), stamp)
                 manifest_path = f"{store.manifest_path}/chunks"
                 spark.createDataFrame([(manifest_path,)], "manifest string").coalesce(1).write.mode("append").parquet(done)
                 m = spark.read.parquet(manifest_path)
@@ -279,8 +279,7 @@ def chunk_row_positions(spark: SparkSession, root: str, cap: int = DEFAULT_CHUNK
 
 def stored_positions(spark: SparkSession, store: ChunkStore, schema: T.StructType) -> DataFrame:
     """Stored rows with their cell, part and ``position`` in the cell."""
-    part = F.floor((F.col("position") - 1) / F.lit(store.layout.max_chunk_length)).cast("int")
-    return with_cells(read_chunks(spark, store, store_schema(schema)), store.layout).withColumn("part", part)
+    return placed(read_chunks(spark, store, store_schema(schema)), store.layout)
 
 
 def chunk_tag(spark: SparkSession, root: str, stamp: str | None = None) -> DataFrame:
@@ -406,7 +405,7 @@ def cross_layout_consistency(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.parquet(loaded)
     res = {}
     for name, layout in (("space", space_first()), ("time", time_first())):
-        store, schema, manifest = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df, is_stored=True)
+        store, schema, manifest = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df)
         stored = with_row_hash(read_chunks(spark, store, store_schema(schema)), AQS_DATA_COLUMNS)
         res[name] = (manifest, stored)
     counts = []
@@ -513,7 +512,7 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.parquet(loaded)
     manifests = []
     for layout in (space_first(), time_first()):
-        _, _, m = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df, is_stored=True)
+        _, _, m = build_aqs_store(spark, root, layout, work=work, stamp=stamp, df=df)
         manifests.append(m.drop(*[c for c in m.columns if c.startswith(("min_", "max_"))]))
     docs = nested_manifest(
         manifests[0].unionByName(manifests[1]), {"daily_summary": AQS_DATA_COLUMNS}

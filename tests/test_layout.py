@@ -1,10 +1,13 @@
 """Chunk positions and parts against a brute-force ordering."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import chunk_summaries, laid_out
+from tessera.operators.layout import chunk_summaries, laid_out, with_cells
+from tessera.operators.ordering import numbered
+from tessera.plans.chunk_store import ChunkStore, build_chunk_store
 from tessera.spec import space_first
 
 
@@ -124,3 +127,24 @@ def test_one_row_chunk_has_equal_labels(spark):
     with laid_out(_frame(spark, [("s", 1.0, 2.0, "2021-05-05", "h")]), lay) as pos:
         (c,) = chunk_summaries(pos, lay).collect()
     assert c["num_rows"] == 1 and c["first_label"] == c["last_label"]
+
+
+def test_small_and_large_groups_get_the_same_positions(spark):
+    cells = with_cells(_frame(spark, _rows(seed=9)), space_first()).select("source", "month", "date", "row_hash")
+    found = []
+    for limit, partitions in ((1_000, "4"), (10, "4"), (10, "7")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        with numbered(cells, ["source", "month"], [F.col("date").desc(), F.col("row_hash").asc()], group_rows=limit) as rows:
+            found.append(sorted(map(tuple, rows.collect()), key=str))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(found[0]) == 527
+    assert found[0] == found[1] == found[2]
+
+
+def test_a_store_is_written_without_a_second_copy_of_its_rows(spark, tmp_path):
+    df = _frame(spark, _rows())
+    store = ChunkStore(str(tmp_path), "d", space_first(cap=37), "v")
+    manifest = build_chunk_store(spark, df, store, df.schema, "20200101-000000")
+    assert [p.name for p in Path(store.manifest_path).iterdir()] == ["chunks"]
+    assert manifest.agg(F.sum("num_rows")).first()[0] == 525
+    assert spark.read.parquet(store.data_path).count() == 525
