@@ -73,3 +73,24 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
     (tmp_path / "d.csv").write_text("Site Num\n1\n")
     with pytest.raises(MissingColumnsError):
         scan_csv_by_header(spark, str(tmp_path), fields)
+
+
+def test_csv_file_without_line_breaks_in_values_is_read_in_parts(spark, tmp_path):
+    fields = {"Site Num": T.StructField("site", T.StringType()), "Name": T.StructField("name", T.StringType())}
+    # Made-up rows: commas, doubled quotes and empty values keep a record on its line.
+    rows = [(f"{i:04}", ('a, "b"', " c ", "", None)[i % 4]) for i in range(400)]
+    written = [f'{site},{"" if name is None else chr(34) + name.replace(chr(34), chr(34) * 2) + chr(34)}\n' for site, name in rows]
+    (tmp_path / "plain.csv").write_text("Site Num,Name\n" + "".join(written))
+    broken = [(f"x{i}", f"line\nbreak, {i}") for i in range(100)]
+    (tmp_path / "broken.csv").write_text("Site Num,Name\n" + "".join(f'{site},"{name}"\n' for site, name in broken))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = scan_csv_by_header(spark, str(tmp_path), fields)
+        got = [(r["site"], r["name"], r["task"]) for r in found.withColumn("task", F.spark_partition_id()).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(g[:2] for g in got if g[0][0] == "x") == sorted(broken)
+    assert sorted((g[:2] for g in got if g[0][0] != "x"), key=str) == sorted(rows, key=str)
+    assert len({g[2] for g in got if g[0][0] != "x"}) > 3
+    assert len({g[2] for g in got if g[0][0] == "x"}) == 1
