@@ -141,6 +141,18 @@ def test_small_and_large_groups_get_the_same_positions(spark):
     assert found[0] == found[1] == found[2]
 
 
+def test_many_rows_are_dealt_to_more_tasks_than_usual(spark):
+    cells = with_cells(_frame(spark, _rows(seed=9)), space_first()).select("source", "lat_bucket", "month", "date", "row_hash")
+    found = []
+    for task_rows in (1_000, 20):
+        with numbered(cells, ["source", "lat_bucket", "month"], [F.col("date").desc(), F.col("row_hash").asc()], task_rows=task_rows) as rows:
+            assert rows.columns == [*cells.columns, "position"]
+            found.append([tuple(r) for r in rows.withColumn("task", F.spark_partition_id()).collect()])
+    few, many = (sorted((r[:-1] for r in rows), key=str) for rows in found)
+    assert few == many
+    assert len({r[-1] for r in found[0]}) <= 4 < len({r[-1] for r in found[1]})
+
+
 def test_a_store_is_written_without_a_second_copy_of_its_rows(spark, tmp_path):
     df = _frame(spark, _rows())
     store = ChunkStore(str(tmp_path), "d", space_first(cap=37), "v")
