@@ -148,7 +148,7 @@ def test_many_rows_are_dealt_to_more_tasks_than_usual(spark):
         with numbered(cells, ["source", "lat_bucket", "month"], [F.col("date").desc(), F.col("row_hash").asc()], task_rows=task_rows) as rows:
             assert rows.columns == [*cells.columns, "position"]
             found.append([tuple(r) for r in rows.withColumn("task", F.spark_partition_id()).collect()])
-    few, many = (sorted((r[:-1] for r in rows), key=str) for rows in found)
+    few, many = (sorted(str(r[:-1]) for r in rows) for rows in found)  # as text: NaN equals itself
     assert few == many
     assert len({r[-1] for r in found[0]}) <= 4 < len({r[-1] for r in found[1]})
 
